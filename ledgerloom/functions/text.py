@@ -46,9 +46,13 @@ def clean_optional_text(c: Column | str) -> Column:
 
 
 def is_missing_cell(raw: Column | str, kind: Column | str) -> Column:
-    """True for blank and error cells and for the missing-value tokens."""
+    """True for blank and error cells and for the missing-value tokens.
+
+    A field whose column is absent (no kind at all) is not a missing cell:
+    it is simply NULL.
+    """
     raw, kind = _col(raw), _col(kind)
-    return raw.isNull() | kind.isin("blank", "error") | raw.isin(*MISSING_TOKENS)
+    return F.coalesce(kind.isin("blank", "error") | raw.isin(*MISSING_TOKENS), F.lit(False))
 
 
 def optional_value(raw: Column | str, kind: Column | str) -> Column:

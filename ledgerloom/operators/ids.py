@@ -89,3 +89,33 @@ def max_id(df: DataFrame, col: str = "id") -> int:
     """Highest id in df, 0 when it is empty (one scalar to the driver)."""
     row = df.agg(F.max(col).alias("m")).first()
     return int(row["m"]) if row and row["m"] is not None else 0
+
+
+def rank_within(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    rank_col: str = "_rank",
+    parts: int | None = None,
+    size_col: str | None = None,
+) -> DataFrame:
+    """Adds rank_col, the 1-based position of each row in `order` within its group.
+
+    Unlike row_number() over a window partitioned by the group, a group held
+    by a third of all rows is spread over many tasks: rows get one global
+    position in (group, order), and a group's rank is that position minus the
+    group's first position (a grouped min, pre-aggregated before the shuffle).
+    (group, order) must be unique and the group columns non-NULL. With
+    size_col, also adds the number of rows of the group.
+    """
+    group, order = list(group), list(order)
+    indexed = consecutive_index(df, group + order, "_gidx", parts=parts).drop("_total_rows")
+    aggs = [F.min("_gidx").alias("_gstart")]
+    if size_col:
+        aggs.append(F.count(F.lit(1)).alias(size_col))
+    starts = indexed.groupBy(*group).agg(*aggs)
+    return (
+        indexed.join(starts, group)
+        .withColumn(rank_col, F.col("_gidx") - F.col("_gstart") + 1)
+        .drop("_gidx", "_gstart")
+    )
