@@ -1 +1,37 @@
-"""Streaming jobs (placeholders replaced below)."""
+"""Streaming jobs over the input folder: each reads its tables as streams and
+returns the final result once the available input has been processed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerloom.jobs import LedgerInputs
+from ledgerloom.session import scratch_path
+from ledgerloom.streaming.watch import stream_delivery_counts as _delivery_counts
+from ledgerloom.streaming.watch import watch_unmatched
+
+
+def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table read as a file stream (the table's files, in arrival order)."""
+    schema = LedgerInputs(spark, root).table(name).schema
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(root)
+    )
+
+
+def stream_delivery_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries, files and bytes per feed and UTC day of arrival, from the manifest stream."""
+    base = scratch_path(spark, "delivery-counts")
+    return _delivery_counts(spark, table_stream(spark, root, "file_manifest"),
+                            f"{base}/checkpoint", f"{base}/updates")
+
+
+def stream_unmatched_watch(spark: SparkSession, root: str, days: int = 3) -> DataFrame:
+    """Bank rows with no client row of the same amount within `days` days,
+    watching both stored ledgers as streams."""
+    base = scratch_path(spark, "unmatched-watch")
+    return watch_unmatched(spark, table_stream(spark, root, "bankraw"),
+                           table_stream(spark, root, "clientraw"), f"{base}/checkpoint", days)
