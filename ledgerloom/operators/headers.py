@@ -21,11 +21,15 @@ CLIENT_OPTIONAL = ("counterpart_coding", "talos_name")
 CLIENT_FIELDS = CLIENT_REQUIRED + CLIENT_OPTIONAL
 
 
-def header_names(headers: DataFrame) -> DataFrame:
-    """Adds `names`, the normalised header cells, to rows holding `header_cells`."""
-    return headers.withColumn(
+def header_names(headers: DataFrame, fields=CLIENT_FIELDS) -> DataFrame:
+    """Adds `names`, the normalised header cells, to rows holding `header_cells`,
+    and for each target field f `_pos_f`, the 1-based position of its rightmost
+    header (0 when absent). Positions are worked out once per file here, so
+    body rows only index into their cells."""
+    named = headers.withColumn(
         "names", F.expr(f"transform(header_cells, x -> {normalize_header_sql('x')})")
     )
+    return named.select("*", *[rightmost(F.col("names"), f).alias(f"_pos_{f}") for f in fields])
 
 
 def rightmost(names: Column, name: str) -> Column:
@@ -68,10 +72,11 @@ def missing_fields(names: Column, required: Sequence[str]) -> Column:
 
 
 def project_fields(body: DataFrame, fields: Sequence[str] = CLIENT_FIELDS) -> DataFrame:
-    """For each target field, the cell and kind under the rightmost header of that name."""
+    """For each target field, the cell and kind under the rightmost header of that
+    name (body rows carry the per-file `_pos_f` positions)."""
     out = []
     for f in fields:
-        idx = rightmost(F.col("names"), f)
+        idx = F.col(f"_pos_{f}")
         out.append(F.when(idx > 0, F.get(F.col("cells"), idx - 1)).alias(f))
         out.append(F.when(idx > 0, F.get(F.col("kinds"), idx - 1)).alias(f"{f}_kind"))
     return body.select(*FILE, "row_no", *out)

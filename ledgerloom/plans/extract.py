@@ -36,15 +36,20 @@ SHEET = ["source_file", "sheet"]
 
 # ---------------------------------------------------------------- bank feed
 
-def bank_lines(statement_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
+def bank_lines(statement_rows: DataFrame, keep=_as_is) -> tuple[DataFrame, DataFrame]:
     """(lines, status) for all statement sheets.
 
     lines: source_file, sheet, row_no, date, date_kind, transaction (stripped),
     amount, amount_kind, for sheets with two markers and width 4.
     status: the sheet layout plus `error` (`markers`, `width` or NULL).
+    keep is applied to the per-sheet layout (for instance to checkpoint it).
     """
     grid = distinct_grid(statement_rows)
-    layout = S.sheet_layout(grid)
+    layout = keep(S.sheet_layout(grid))
     section = S.slice_sections(grid, layout)
     named = S.drop_column(S.name_columns(section, layout))
     lines = named.select(
@@ -125,10 +130,11 @@ def client_headers(client_grid: DataFrame) -> DataFrame:
 
 def client_body(client_grid: DataFrame, headers: DataFrame) -> DataFrame:
     """Body rows (after the header) joined to their file's header names."""
+    positions = [c for c in headers.columns if c.startswith("_pos_")]
     return (
         client_grid.where(~F.col("header"))
-        .join(headers.select(*SHEET, "names"), SHEET)
-        .select(*SHEET, "row_no", "cells", "kinds", "names")
+        .join(headers.select(*SHEET, "names", *positions), SHEET)
+        .select(*SHEET, "row_no", "cells", "kinds", "names", *positions)
     )
 
 
@@ -144,11 +150,13 @@ def client_file_checks(client_grid: DataFrame, headers: DataFrame,
     )
 
 
-def conform_client(client_grid: DataFrame, required=H.CLIENT_REQUIRED) -> tuple[DataFrame, DataFrame]:
+def conform_client(client_grid: DataFrame, required=H.CLIENT_REQUIRED,
+                   keep=_as_is) -> tuple[DataFrame, DataFrame]:
     """(fields, checks): raw target cells and kinds per body row of the files that
-    have every required field, and the per-file `missing` lists."""
-    headers = client_headers(client_grid)
-    checks = client_file_checks(client_grid, headers, required)
+    have every required field, and the per-file `missing` lists. keep is applied
+    to the per-file header table."""
+    headers = keep(client_headers(client_grid))
+    checks = keep(client_file_checks(client_grid, headers, required))
     complete = checks.where(F.size("missing") == 0).select(*SHEET)
     body = client_body(client_grid, headers).join(complete, SHEET)
     return H.project_fields(body), checks

@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.dedup import survivors
 from ledgerloom.operators.ids import consecutive_index, max_id, number_rows
 from ledgerloom.sources.tables import LEDGER_KEY
-from ledgerloom.session import materialize
 
 DELIVERY = ["load_no", "source_file"]
 
@@ -152,11 +151,11 @@ def load_deliveries(ledger: DataFrame, deliveries: DataFrame, feeds: dict[str, F
                     rules: LoadRules = KEEP_NEWEST, start_max: int | None = None) -> LoadResult:
     """Apply every delivery of the given feeds, in order (load_no, source_file).
 
-    One small action numbers the accepted deliveries (its result is
-    checkpointed, so the typed rows are scanned once more, by the load itself).
+    One small action numbers the accepted deliveries (the numbering reads
+    from a checkpoint, so later stages do not recompute the statuses).
     """
     report = delivery_report(deliveries, feeds)
-    seqs = materialize(sequence_deliveries(report))
+    seqs = sequence_deliveries(report)
     files = seqs.count()
     columns = [c for c in ledger.columns if c != "id"]
     rows = delivered_rows(seqs, feeds, columns)

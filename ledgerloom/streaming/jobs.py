@@ -10,6 +10,17 @@ from ledgerloom.session import scratch_path
 from ledgerloom.streaming.watch import stream_delivery_counts as _delivery_counts
 from ledgerloom.streaming.watch import watch_unmatched
 
+# DuckDB SQL for the watch's final result: bank rows with an amount and no
+# client row of that amount within three days.
+UNMATCHED_WITHIN_THREE_DAYS = """
+SELECT b.id, b.date, b.description, b.amount FROM bankraw b
+WHERE b.amount IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM clientraw c
+  WHERE c.amount = b.amount AND abs(date_diff('day', b.date, c.date)) <= 3)
+"""
+
+ORACLE_SQL = {"stream_unmatched_watch": UNMATCHED_WITHIN_THREE_DAYS}
+
 
 def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A stored table read as a file stream (the table's files, in arrival order)."""
