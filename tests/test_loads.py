@@ -56,8 +56,8 @@ def test_loads_equal_file_by_file_run(spark, root_name, feed_name):
         assert got == _brute_force(result, feed, manifest, ledger, rules), rules
 
 
-def test_fixture_sheet_loaded_twice(spark):
-    """The bank statement of the fixtures, loaded into an empty ledger twice."""
+def test_statement_loaded_twice(spark):
+    """A four-line bank statement (one line superseded, one without amount), loaded into an empty ledger twice."""
     rows = [
         (date(2024, 1, 5), "Rent", -1200.0), (date(2024, 1, 6), "Invoice 17", 350.5),
         (date(2024, 1, 5), "Rent", -1200.0), (date(2024, 1, 8), "Fee", None),

@@ -1,4 +1,4 @@
-"""Statement and client sheets of the fixtures, as grids built here, through
+"""Statement and client sheets built here as grids, with their malformed variants, through
 extraction, checks and the per-file statuses."""
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ CLIENT = [
 ]
 
 
-def test_client_fixture(spark):
+def test_client_sheet_in_either_column_order(spark):
     reversed_cols = [list(reversed(r)) for r in CLIENT]
     missing = [["Date", "Transaction", "Amount"], ["2024-01-05", "Rent", "1"]]
     twice = [["Amount", "Date", "Description", "amount "], ["1", "2024-01-05", "A", "2"]]
