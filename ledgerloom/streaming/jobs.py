@@ -19,7 +19,19 @@ WHERE b.amount IS NOT NULL AND NOT EXISTS (
   WHERE c.amount = b.amount AND abs(date_diff('day', b.date, c.date)) <= 3)
 """
 
-ORACLE_SQL = {"stream_unmatched_watch": UNMATCHED_WITHIN_THREE_DAYS}
+# DuckDB SQL for the delivery counts: per UTC day of arrival and feed
+# (the session time zone of the statement must be UTC).
+DAILY_DELIVERY_COUNTS = """
+SELECT time_bucket(INTERVAL 1 DAY, delivered_at) AS window_start,
+       time_bucket(INTERVAL 1 DAY, delivered_at) + INTERVAL 1 DAY AS window_end,
+       feed, count(*) AS deliveries, count(DISTINCT source_file) AS files, sum(size_bytes) AS bytes
+FROM file_manifest GROUP BY 1, 2, 3
+"""
+
+ORACLE_SQL = {
+    "stream_unmatched_watch": UNMATCHED_WITHIN_THREE_DAYS,
+    "stream_delivery_counts": DAILY_DELIVERY_COUNTS,
+}
 
 
 def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
