@@ -60,13 +60,19 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def distinct_grid(grid: DataFrame) -> DataFrame:
-    """One row per (source_file, sheet, row_no); repeated deliveries are identical copies."""
-    return grid.dropDuplicates(GRID_KEY)
+    """One row per (source_file, sheet, row_no).
+
+    Rows sharing those keys are identical copies of a repeated delivery, so a
+    whole-row distinct gives the same rows. Unlike a keyed dropDuplicates, it
+    hash-aggregates (array cells cannot sit in a hash aggregation buffer),
+    pre-aggregates before the shuffle, and lets filters run before it.
+    """
+    return grid.select(*GRID_SCHEMA.fieldNames()).distinct()
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no)."""
-    return lines.dropDuplicates(LINE_KEY)
+    """One row per (source_file, line_no); repeated lines are identical copies."""
+    return lines.select("source_file", "line_no", "line").distinct()
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
