@@ -7,10 +7,13 @@ partition plus the number of rows in all earlier partitions. The table of
 per-partition counts has one row per partition, so broadcasting it is safe
 whatever the data size.
 
-The ordering key must be unique. The numbered rows are checkpointed to the
-shared checkpoint folder before the counts are taken: range bounds come from
-a sample of the input, and two separate evaluations could cut the range
-differently, so the counts and the positions must read the same files.
+The input is first written to the shared checkpoint folder. Its row count
+then comes from the written files, and when it is at most SMALL_INDEX_ROWS
+the rows are numbered by one sorted window, a single task whose size that
+check bounds. Otherwise the range path reads the written table: its file
+splits, and so the sample that sets the range bounds, are the same for the
+counts and for the positions. The ordering key must be unique, so the order
+inside every partition, and every id, is the same when a task is recomputed.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ from ledgerloom.session import materialize
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
+# Largest input numbered by a single sorted task.
+SMALL_INDEX_ROWS = 1_000_000
+
 
 def _parts(df: DataFrame, parts: int | None) -> int:
     if parts:
@@ -38,15 +44,25 @@ def consecutive_index(
     *,
     totals: Sequence[str] = (),
     parts: int | None = None,
+    small_rows: int = SMALL_INDEX_ROWS,
 ) -> DataFrame:
     """Adds index_col, the 0-based position of each row in `order`.
 
     For each column name c in totals, also adds `_total_<c>`, the sum of c
-    over the whole frame, and `_total_rows`, the row count, computed from the
-    same per-partition table.
+    over the whole frame, and `_total_rows`, the row count.
     """
-    ordered = df.repartitionByRange(_parts(df, parts), *order).sortWithinPartitions(*order)
-    tagged = materialize(
+    staged = materialize(df, "numbering")
+    rows = staged.count()
+    if rows <= small_rows:
+        whole = Window.partitionBy()
+        return staged.select(
+            "*",
+            (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint").alias(index_col),
+            F.lit(rows).cast("bigint").alias("_total_rows"),
+            *[F.sum(c).over(whole).alias(f"_total_{c}") for c in totals],
+        )
+    ordered = staged.repartitionByRange(_parts(df, parts), *order).sortWithinPartitions(*order)
+    tagged = (
         ordered.withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _POS_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
@@ -76,10 +92,11 @@ def number_rows(
     start: int | Column,
     id_col: str = "id",
     parts: int | None = None,
+    small_rows: int = SMALL_INDEX_ROWS,
 ) -> DataFrame:
     """Replaces or adds id_col with start+1, start+2, ... in `order`."""
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    indexed = consecutive_index(df, order, "_idx", parts=parts)
+    indexed = consecutive_index(df, order, "_idx", parts=parts, small_rows=small_rows)
     return indexed.withColumn(id_col, (start_col + F.col("_idx") + 1).cast("bigint")).drop(
         "_idx", "_total_rows"
     )
@@ -98,6 +115,7 @@ def rank_within(
     rank_col: str = "_rank",
     parts: int | None = None,
     size_col: str | None = None,
+    small_rows: int = SMALL_INDEX_ROWS,
 ) -> DataFrame:
     """Adds rank_col, the 1-based position of each row in `order` within its group.
 
@@ -109,7 +127,7 @@ def rank_within(
     size_col, also adds the number of rows of the group.
     """
     group, order = list(group), list(order)
-    indexed = consecutive_index(df, group + order, "_gidx", parts=parts).drop("_total_rows")
+    indexed = consecutive_index(df, group + order, "_gidx", parts=parts, small_rows=small_rows).drop("_total_rows")
     aggs = [F.min("_gidx").alias("_gstart")]
     if size_col:
         aggs.append(F.count(F.lit(1)).alias(size_col))

@@ -32,11 +32,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute df once into the reliable checkpoint folder and cut its lineage.
-
-    Used for small per-file tables that later stages read more than once; a
-    lost executor re-reads the checkpoint instead of recomputing the scan.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute df once into a Parquet table under the shared checkpoint folder
+    and read it back, cutting its lineage.
+
+    One write job (DataFrame.checkpoint would compute its input twice unless
+    cached); the table is compressed, column-pruned on read, and its file
+    sizes let adaptive execution pick broadcast joins for small results. A
+    lost executor re-reads the files instead of recomputing the inputs.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
