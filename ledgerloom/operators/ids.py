@@ -43,23 +43,27 @@ def consecutive_index(
     index_col: str = "_idx",
     *,
     totals: Sequence[str] = (),
+    running: Sequence[str] = (),
     parts: int | None = None,
     small_rows: int = SMALL_INDEX_ROWS,
 ) -> DataFrame:
     """Adds index_col, the 0-based position of each row in `order`.
 
     For each column name c in totals, also adds `_total_<c>`, the sum of c
-    over the whole frame, and `_total_rows`, the row count.
+    over the whole frame, and `_total_rows`, the row count. For each c in
+    running, adds `_run_<c>`, the sum of c over the rows before it in order.
     """
     staged = materialize(df, "numbering")
     rows = staged.count()
     if rows <= small_rows:
         whole = Window.partitionBy()
+        before_row = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return staged.select(
             "*",
             (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint").alias(index_col),
             F.lit(rows).cast("bigint").alias("_total_rows"),
             *[F.sum(c).over(whole).alias(f"_total_{c}") for c in totals],
+            *[F.coalesce(F.sum(c).over(before_row), F.lit(0)).alias(f"_run_{c}") for c in running],
         )
     ordered = staged.repartitionByRange(_parts(df, parts), *order).sortWithinPartitions(*order)
     tagged = (
@@ -68,8 +72,9 @@ def consecutive_index(
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
         .drop("_mid")
     )
+    sums = sorted(set(totals) | set(running))
     counts = tagged.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in totals]
+        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sums]
     )
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy()
@@ -78,12 +83,18 @@ def consecutive_index(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_n").over(whole).alias("_total_rows"),
         *[F.sum(f"_s_{c}").over(whole).alias(f"_total_{c}") for c in totals],
+        *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_offset_{c}") for c in running],
     )
-    return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(index_col, F.col("_offset") + F.col("_pos"))
-        .drop("_part", "_pos", "_offset")
-    )
+    out = tagged.join(F.broadcast(offsets), "_part").withColumn(index_col, F.col("_offset") + F.col("_pos"))
+    if running:
+        # within a range partition (a bounded slice of the order) the running
+        # sums are a window over that partition alone
+        inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        out = out.select(
+            "*", *[(F.col(f"_offset_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(f"_run_{c}")
+                   for c in running]
+        ).drop(*[f"_offset_{c}" for c in running])
+    return out.drop("_part", "_pos", "_offset")
 
 
 def number_rows(

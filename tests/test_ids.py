@@ -44,3 +44,14 @@ def test_rank_within_hot_group(spark):
         assert expect[r.g][r.rk - 1] == r.i
         assert r.n == len(expect[r.g])
     assert df.select(F.count("*")).first()[0] == len(got)
+
+
+@pytest.mark.parametrize("small_rows", [0, 10_000])
+def test_running_sums(spark, small_rows):
+    rows = [(i, (i * 7) % 5) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k bigint, v bigint").repartition(5)
+    got = {r.k: r._run_v for r in consecutive_index(df, ["k"], running=["v"], small_rows=small_rows).collect()}
+    acc = 0
+    for k, v in rows:
+        assert got[k] == acc
+        acc += v
