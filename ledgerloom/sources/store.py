@@ -116,7 +116,7 @@ class SnapshotStore:
         if self.exists(table):
             return False
         schema = schema or LEDGER_TABLES[table]
-        self.publish(table, self.spark.createDataFrame([], schema).coalesce(1), max_issued_id=0)
+        self.publish(table, self.spark.createDataFrame([], schema).coalesce(1))
         return True
 
     def truncate(self, table: str) -> int:
