@@ -97,3 +97,33 @@ def test_strict_typing_uses_first_format(spark):
     rows = X.type_client_entries_strict(fields).orderBy("row_no").collect()
     assert [(r.date, r.amount, r.counterpart_coding) for r in rows] == [
         (date(2024, 1, 5), None, " X "), (None, 12.0, None)]
+
+
+def test_statement_totals_and_quarantine(spark, tmp_path):
+    import os
+
+    from ledgerloom.jobs import extraction
+
+    wrong_total = [list(r) for r in STATEMENT]
+    wrong_total[7][3] = "-2000"
+    no_close = [r for r in STATEMENT if r[0] != TOTAL]
+    bad_date = [list(r) for r in STATEMENT]
+    bad_date[4][0] = "junk"
+    sheets = {"ok": STATEMENT, "wrong": wrong_total, "no_close": no_close, "bad_date": bad_date}
+    root = str(tmp_path)
+    g = grid(spark, sheets)
+    g.write.parquet(os.path.join(root, "statement_rows.parquet"))
+    client = grid(spark, {"c": CLIENT, "m": [["Date", "Amount"], ["2024-01-05", "1"]]})
+    client.write.parquet(os.path.join(root, "ledger_rows.parquet"))
+    totals = {r.source_file: r for r in extraction.check_statement_totals(spark, root).collect()}
+    assert set(totals) == {"ok", "wrong", "bad_date"}
+    ok = totals["ok"]
+    assert (ok.lines, ok.null_amounts, ok.section_total, ok.printed_total, ok.ok) == (4, 1, -2049.5, -2064.5, False)
+    assert totals["wrong"].difference == -2000 + 2049.5
+    quarantine = {(r.feed, r.source_file, r.row_no): (r.reason, r.cells)
+                  for r in extraction.quarantine_invalid_rows(spark, root).collect()}
+    assert quarantine == {
+        ("bank", "no_close", 0): ("markers", STATEMENT[0]),
+        ("bank", "bad_date", 5): ("date", bad_date[4]),
+        ("client", "m", 0): ("columns", ["Date", "Amount"]),
+    }
