@@ -46,3 +46,18 @@ def test_copy_refuses_repeated_ids(spark):
         copy_rows(store, rows(spark, [2, 3]), "t")
     assert store.latest("t") == version
     assert sorted(r.id for r in store.read("t").collect()) == [1, 2]
+
+
+def test_monthly_export_replaces_only_written_months(spark):
+    from datetime import date
+
+    from ledgerloom.operators.tables import read_month, write_by_month
+
+    path = tempfile.mkdtemp(prefix="months-") + "/ledger"
+    first = spark.createDataFrame(
+        [(1, date(2024, 1, 5), "a", 1.0), (2, date(2024, 2, 5), "b", 2.0), (3, date(2024, 2, 9), "c", 3.0)], BANK_SCHEMA)
+    write_by_month(first, path)
+    assert sorted(r.id for r in read_month(spark, path, "2024-02").collect()) == [2, 3]
+    write_by_month(spark.createDataFrame([(9, date(2024, 2, 1), "z", 9.0)], BANK_SCHEMA), path)
+    assert sorted(r.id for r in read_month(spark, path, "2024-02").collect()) == [9]
+    assert sorted(r.id for r in read_month(spark, path, "2024-01").collect()) == [1]
