@@ -89,13 +89,13 @@ def test_parse_amount_strict(spark):
 
 
 def test_text_cleaning(spark):
-    raw = [" a  b ", "\ta ", "  ", None, " x\u001c", "x​y"]
+    raw = [" a  b ", "\ta ", "  ", None, " x\u001c", "x\u200by"]
     df = one_col(spark, raw)
     got = df.select(strip("raw").alias("s"), clean_text("raw").alias("t"),
                     clean_optional_text("raw").alias("o")).collect()
-    assert [r.s for r in got] == ["a  b", "a", "", None, "x", "x​y"]
-    assert [r.t for r in got] == ["a  b", "a", "", "", "x", "x​y"]
-    assert [r.o for r in got] == ["a  b", "a", None, None, "x", "x​y"]
+    assert [r.s for r in got] == ["a  b", "a", "", None, "x", "x\u200by"]
+    assert [r.t for r in got] == ["a  b", "a", "", "", "x", "x\u200by"]
+    assert [r.o for r in got] == ["a  b", "a", None, None, "x", "x\u200by"]
 
 
 def test_strip_matches_python(spark):
