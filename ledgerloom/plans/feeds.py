@@ -3,8 +3,8 @@
 bank: statement sheets; client: ledger sheets; client_csv: ledger CSV exports.
 
 A feed is built in two passes over the delivered rows: the per-file layout
-(markers and width, or header names) is computed and checkpointed first,
-then the typed rows, which need it, are computed and checkpointed. Loads,
+(markers and width, or header names) is computed and written first, then
+the typed rows, which need it, are computed and written. Loads,
 checks and reports then read these compact tables instead of parsing the
 grid again.
 """
