@@ -24,7 +24,7 @@ from ledgerloom.operators import sections as S
 from ledgerloom.plans import extract as X
 from ledgerloom.plans.feeds import bank_feed, client_sheet_feed
 from ledgerloom.sources.csv_lines import csv_as_grid, read_csv_exports as parse_csv_lines
-from ledgerloom.session import scratch_path
+from ledgerloom.session import materialize, scratch_path
 from ledgerloom.sources.tables import distinct_grid
 
 SHEET = ["source_file", "sheet"]
@@ -96,9 +96,8 @@ def normalize_bank_strict(spark: SparkSession, root: str) -> DataFrame:
 def check_statement_totals(spark: SparkSession, root: str) -> DataFrame:
     """Printed total of each statement against the sum of its section amounts."""
     grid = _statement_grid(spark, root)
-    layout = S.sheet_layout(grid)
+    lines, layout = X.bank_lines(LedgerInputs(spark, root).statement_rows, materialize)
     good = layout.where(F.col("ok") & (F.col("width") == len(S.BANK_COLUMNS)))
-    lines, _ = X.bank_lines(LedgerInputs(spark, root).statement_rows)
     sums = lines.select(*SHEET, parse_amount("amount", "amount_kind").alias("a")).groupBy(*SHEET).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("a").isNull()).alias("null_amounts"),
