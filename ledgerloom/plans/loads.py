@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.dedup import survivors
-from ledgerloom.operators.ids import consecutive_index, max_id, number_rows
+from ledgerloom.operators.ids import SMALL_INDEX_ROWS, consecutive_index, max_id, number_rows
 from ledgerloom.sources.tables import LEDGER_KEY
 
 DELIVERY = ["load_no", "source_file"]
@@ -119,8 +119,12 @@ def delivered_rows(seqs: DataFrame, feeds: dict[str, Feed], columns: list[str])
 
 
 def apply_files(ledger: DataFrame, rows: DataFrame, files: int, rules: LoadRules = KEEP_NEWEST,
-                start_max: int | None = None, key=LEDGER_KEY) -> DataFrame:
-    """The ledger after applying files 1..`files` of rows (seq, pos, columns)."""
+                start_max: int | None = None, key=LEDGER_KEY,
+                small_rows: int = SMALL_INDEX_ROWS) -> DataFrame:
+    """The ledger after applying files 1..`files` of rows (seq, pos, columns).
+
+    small_rows is the size up to which survivors are numbered in one sorted task.
+    """
     columns = [c for c in ledger.columns if c != "id"]
     if files == 0:
         if rules.collapse_start:
@@ -132,7 +136,7 @@ def apply_files(ledger: DataFrame, rows: DataFrame, files: int, rules: LoadRules
     final = survivors(sequence, ["seq", "pos"], key, keep=rules.keep,
                       nulls_equal=rules.nulls_equal, first_seen="_first_seq")
     final = final.withColumn("_enter", F.greatest(F.col("_first_seq"), F.lit(1)))
-    indexed = consecutive_index(final, ["seq", "pos"], totals=["_enter"])
+    indexed = consecutive_index(final, ["seq", "pos"], totals=["_enter"], small_rows=small_rows)
     m_last = F.lit(m1) + F.lit(files) * F.col("_total_rows") - F.col("_total__enter")
     return indexed.select(
         (m_last + F.col("_idx") + 1).cast("bigint").alias("id"), *columns

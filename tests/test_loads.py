@@ -74,8 +74,9 @@ def test_statement_loaded_twice(spark):
         (4, "Fee", None), (5, "Invoice 17", 350.5), (6, "Rent", -1200.0), (7, "Fee", None)]
 
 
+@pytest.mark.parametrize("small_rows", [0, 1_000_000])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_random_sequences(spark, seed):
+def test_random_sequences(spark, seed, small_rows):
     """Random small ledgers and files with many repeated keys and NULL amounts."""
     rng = random.Random(seed)
     keys = [(date(2024, 1, rng.randint(1, 3)), rng.choice(["a", "A", "b"]), rng.choice([1.0, 2.0, None]))
@@ -90,8 +91,23 @@ def test_random_sequences(spark, seed):
         "seq bigint, pos bigint, date date, description string, amount double",
     )
     for rules in RULES:
-        got = sorted((r.asDict() for r in apply_files(ldf, rdf, len(files), rules).collect()), key=lambda r: r["id"])
+        final = apply_files(ldf, rdf, len(files), rules, small_rows=small_rows)
+        got = sorted((r.asDict() for r in final.collect()), key=lambda r: r["id"])
         exp = simulate_loads(ledger, files, keep=rules.keep, nulls_equal=rules.nulls_equal,
                              collapse_start=rules.collapse_start)
         assert [(r["id"], r["date"], r["description"], r["amount"]) for r in got] == \
                [(r["id"], r["date"], r["description"], r["amount"]) for r in exp], rules
+
+
+def test_real_bank_load_on_range_partitioned_numbering(spark):
+    from ledgerloom.plans.loads import delivered_rows, delivery_report, sequence_deliveries
+
+    inputs = LedgerInputs(spark, data_dir("sf0.001"))
+    feed = bank_feed(inputs.statement_rows)
+    manifest = inputs.file_manifest.where("feed = 'bank'")
+    ledger = inputs.bankraw
+    seqs = sequence_deliveries(delivery_report(manifest, {"bank": feed}))
+    rows = delivered_rows(seqs, {"bank": feed}, ["date", "description", "amount"])
+    final = apply_files(ledger, rows, seqs.count(), KEEP_NEWEST, small_rows=0)
+    expect = load_deliveries(ledger, manifest, {"bank": feed}, KEEP_NEWEST).ledger
+    assert sorted(tuple(r) for r in final.collect()) == sorted(tuple(r) for r in expect.collect())
