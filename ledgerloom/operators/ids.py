@@ -10,10 +10,12 @@ whatever the data size.
 The input is first written to the shared checkpoint folder. Its row count
 then comes from the written files, and when it is at most SMALL_INDEX_ROWS
 the rows are numbered by one sorted window, a single task whose size that
-check bounds. Otherwise the range path reads the written table: its file
-splits, and so the sample that sets the range bounds, are the same for the
-counts and for the positions. The ordering key must be unique, so the order
-inside every partition, and every id, is the same when a task is recomputed.
+check bounds. Otherwise the range-partitioned rows, tagged with partition and
+position, are written once more before the counts are taken: range bounds
+come from a sample that Spark may redraw with a different seed on a second
+evaluation, so counts and positions must read the same written partitions.
+The ordering key must be unique, so the order inside every partition is the
+same when a task is recomputed.
 """
 
 from __future__ import annotations
@@ -66,11 +68,12 @@ def consecutive_index(
             *[F.coalesce(F.sum(c).over(before_row), F.lit(0)).alias(f"_run_{c}") for c in running],
         )
     ordered = staged.repartitionByRange(_parts(df, parts), *order).sortWithinPartitions(*order)
-    tagged = (
+    tagged = materialize(
         ordered.withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _POS_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
-        .drop("_mid")
+        .drop("_mid"),
+        "numbered",
     )
     sums = sorted(set(totals) | set(running))
     counts = tagged.groupBy("_part").agg(
