@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tokens import TextEncoder
+from ledgerloom.llm.tokens import encoder
 from ledgerloom.session import materialize
 
 PIECE_SCHEMA = (
@@ -163,11 +163,11 @@ def cut_pieces(
     """
 
     def pieces(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = TextEncoder(tokenizer), TaskContext.get().partitionId(), [0] * (size + 1)
+        tokens, part, seen = encoder(tokenizer), TaskContext.get().partitionId(), [0] * (size + 1)
         for batch in source:
             rows = []
             for doc, words in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.encode(words.as_py(), end)
+                ids = tokens.encode(words.as_py(), end)
                 first = len(ids) % size or size
                 cuts = [0, *range(first, len(ids) + 1, size)]
                 for n, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -25,22 +26,27 @@ def _byte_letters() -> dict[int, str]:
 
 
 class _Pieces(dict):
-    """The ids of each piece of text seen so far; the tokenizer is asked once for each."""
+    """The ids of the pieces of text seen lately; the tokenizer is asked for others.
+
+    When `most` pieces are held they become `older`, from which those that recur come back.
+    """
 
     def __init__(self, tokenizer: Tokenizer, most: int):
         super().__init__()
-        self.tokenizer, self.most = tokenizer, most
+        self.tokenizer, self.most, self.older = tokenizer, most, {}
 
     def __missing__(self, piece: str) -> bytes:
-        return self.keep(piece, array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes())
-
-    def keep(self, piece: str, ids: bytes) -> bytes:
+        ids = self.older.get(piece) or self.ids(piece)
         if len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
         if len(piece) <= 64:
             self[piece] = ids
         return ids
 
+    def ids(self, piece: str) -> bytes:
+        return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+
 
 class _Words(_Pieces):
     """The same for words cut at single spaces, each standing for itself and the space before it.
@@ -55,20 +61,20 @@ class _Words(_Pieces):
         self.before = "" if ids(" a") == ids("a") else self.letters[ord(" ")]
         self.rest = _Pieces(tokenizer, most)
 
-    def __missing__(self, word: str) -> bytes:
+    def ids(self, word: str) -> bytes:
         parts = STEM.fullmatch(word)
         if parts is None:
             if UNEVEN.match(word):
                 raise LookupError(word)
-            return self.keep(word, self.rest[word if word[0] == "\n" else f" {word}"])
+            return self.rest[word if word[0] == "\n" else f" {word}"]
         stem, rest = parts.groups()
         if rest:
-            return self.keep(word, self[stem] + self.rest[rest])
+            return self[stem] + self.rest[rest]
         if self.one_case:
             word = word.lower()
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(self.letters)
-        return self.keep(stem, array("I", [t.id for t in self.model.tokenize(self.before + word)]).tobytes())
+        return array("I", [t.id for t in self.model.tokenize(self.before + word)]).tobytes()
 
 
 class TextEncoder:
@@ -94,3 +100,9 @@ class TextEncoder:
         except LookupError:  # runs of white space, or rare kinds of it
             known = b"".join(map(self.words.rest.__getitem__, PIECE.findall(text)))
         return np.frombuffer(known + end.to_bytes(4, "little"), dtype="<u4")
+
+
+@cache
+def encoder(path: str) -> TextEncoder:
+    """The encoder of a Python worker, which keeps it from task to task."""
+    return TextEncoder(path)

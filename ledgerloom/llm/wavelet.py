@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tokens import TextEncoder
+from ledgerloom.llm.tokens import encoder
 
 SHARD_TOKENS = 4_000_000
 SHARD_SCHEMA = "part int, shard int, doc_ids array<bigint>, doc_tokens array<bigint>, planes array<binary>"
@@ -122,7 +122,7 @@ def write_shards(
     """
 
     def shards(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = TextEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        tokens, part, number = encoder(tokenizer), TaskContext.get().partitionId(), 0
         ids, parts, held = [], [], 0
 
         def shard() -> pa.RecordBatch:
@@ -132,7 +132,7 @@ def write_shards(
 
         for batch in source:
             for doc, words in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                parts.append(encoder.encode(words.as_py(), end))
+                parts.append(tokens.encode(words.as_py(), end))
                 ids.append(doc)
                 held += len(parts[-1])
                 if held >= shard_tokens:
