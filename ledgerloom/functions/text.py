@@ -67,21 +67,7 @@ def optional_value_compat(raw: Column | str, kind: Column | str) -> Column:
 
 
 def normalize_header(c: Column | str) -> Column:
-    """Header text to field name.
-
-    Runs of characters other than Unicode letters, Unicode digits and '_'
-    become one '_'; repeated '_' collapse; outer '_' go; the result is
-    lower-cased. NULL stays NULL.
-    """
-    s = F.regexp_replace(_col(c), "[^\\p{L}\\p{N}_]+", "_")
-    s = F.regexp_replace(s, "_+", "_")
-    s = F.regexp_replace(s, "^_|_$", "")
-    return F.lower(s)
-
-
-def normalize_header_sql(x: str) -> str:
-    """normalize_header as a SQL expression over the variable x, for lambdas."""
-    return (
-        "lower(regexp_replace(regexp_replace(regexp_replace("
-        f"{x}, '[^\\\\p{{L}}\\\\p{{N}}_]+', '_'), '_+', '_'), '^_|_$', ''))"
-    )
+    """Header text to field name: every run of characters other than Unicode
+    letters and digits becomes one '_', outer ones go, and letters are
+    lower-cased. NULL stays NULL."""
+    return F.lower(F.btrim(F.regexp_replace(_col(c), "[^\\p{L}\\p{N}]+", "_"), F.lit("_")))

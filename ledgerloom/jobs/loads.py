@@ -16,6 +16,7 @@ from ledgerloom.plans.loads import (
     Feed,
     delivery_report,
     load_deliveries,
+    rejected_rows,
 )
 from ledgerloom.plans.pipeline import RunInputs, run_loads
 from ledgerloom.session import scratch_path
@@ -107,26 +108,28 @@ def truncate_ledger_table(spark: SparkSession, root: str) -> DataFrame:
     """Empty the stored bank ledger keeping its id counter, then append the batch:
     the new rows continue above the old ids."""
     inputs = LedgerInputs(spark, root)
-    store = SnapshotStore(spark, scratch_path(spark, "ledgers"), seeds={"bankraw": inputs.path("bankraw")})
+    store = ledger_store(spark, root)
     store.truncate("bankraw")
-    counter = store.max_issued_id("bankraw") or 0
     batch = accepted_batch(inputs, {"bank": bank_feed(inputs.statement_rows)})
-    numbered = number_rows(batch, ["load_no", "source_file", "row_no"], counter)
-    numbered = numbered.select(*BANK_COLUMNS).cache()
-    issued = counter + numbered.count()
-    store.publish("bankraw", store.read("bankraw").unionByName(numbered), max_issued_id=issued)
-    numbered.unpersist()
+    numbered = number_rows(batch, ["load_no", "source_file", "row_no"], store.max_issued_id("bankraw"))
+    store.publish("bankraw", store.read("bankraw").unionByName(numbered.select(*BANK_COLUMNS)))
     return store.read("bankraw")
 
 
 # ----------------------------------------------------------- full loads
 
 def _load(spark: SparkSession, root: str, table: str, feeds: dict[str, Feed], rules=KEEP_NEWEST,
-          start: DataFrame | None = None) -> DataFrame:
-    inputs = LedgerInputs(spark, root)
-    ledger = inputs.table(table) if start is None else start
-    deliveries = _manifest(inputs, *feeds)
-    return load_deliveries(ledger, deliveries, feeds, rules).ledger
+          store: SnapshotStore | None = None) -> DataFrame:
+    """Load the feeds' deliveries into a table of the store and read it back.
+
+    The result is published all or nothing, with the delivery report and the
+    rows that made files fail beside it."""
+    store = store or ledger_store(spark, root)
+    # Rules that collapse the ledger first number from what is left of it.
+    counter = None if rules.collapse_start else store.max_issued_id(table)
+    result = load_deliveries(store.read(table), _manifest(LedgerInputs(spark, root), *feeds), feeds, rules, counter)
+    store.publish(table, result.ledger, report=result.report, rejected_rows=rejected_rows(result.report, feeds))
+    return store.read(table)
 
 
 def load_bank_statements(spark: SparkSession, root: str) -> DataFrame:
@@ -175,13 +178,9 @@ def load_client_csv_exports(spark: SparkSession, root: str) -> DataFrame:
 def reset_ledger_table(spark: SparkSession, root: str) -> DataFrame:
     """Drop the stored bank ledger, create it empty, reload every bank delivery:
     ids restart at 1."""
-    inputs = LedgerInputs(spark, root)
-    store = SnapshotStore(spark, scratch_path(spark, "ledgers"))
-    store.ensure("bankraw", BANK_SCHEMA)
-    empty = store.read("bankraw")
-    final = _load(spark, root, "bankraw", {"bank": bank_feed(inputs.statement_rows)}, start=empty)
-    store.publish("bankraw", final)
-    return store.read("bankraw")
+    inputs, store = LedgerInputs(spark, root), ledger_store(spark, root)
+    store.recreate("bankraw", BANK_SCHEMA)
+    return _load(spark, root, "bankraw", {"bank": bank_feed(inputs.statement_rows)}, store=store)
 
 
 def ledger_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:

@@ -20,8 +20,8 @@ _ENSURE_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
 ])
 
-# Missing-value tokens older loads left in optional text fields.
-_LEFTOVER_TOKENS = ("nan", "NaN", "None", "NULL", "null", "N/A", "n/a", "NA", "#N/A", "<NA>")
+# What older loads left in optional text fields for a missing value.
+_LEFTOVER = "nan"
 
 
 def _seeded_store(spark: SparkSession, root: str) -> SnapshotStore:
@@ -103,18 +103,18 @@ def export_ledger_by_month(spark: SparkSession, root: str) -> DataFrame:
 def processed_rows(clientraw: DataFrame) -> DataFrame:
     """clientprocessed rows from the stored client ledger.
 
-    coding is the counterpart coding, name the entity name, both with leftover
-    missing-value tokens read as NULL; entity is a five-letter code of the name
-    (its first five letters, upper case), as the table declares a short text.
+    coding is the counterpart coding, name the entity's name, and entity its
+    letters in upper case, whole, so that different names keep different codes.
+    The text older loads left for missing values reads as NULL.
     """
     def real(c):
-        return F.when(~F.col(c).isin(*_LEFTOVER_TOKENS), F.col(c))
+        return F.when(F.col(c) != _LEFTOVER, F.col(c))
 
     name = real("talos_name")
     return clientraw.select(
         "id", "date", "description", "amount",
         real("counterpart_coding").alias("coding"),
-        F.nullif(F.upper(F.substring(F.regexp_replace(name, "[^\\p{L}]", ""), 1, 5)), F.lit("")).alias("entity"),
+        F.nullif(F.upper(F.regexp_replace(name, "[^\\p{L}\\p{N}]", "")), F.lit("")).alias("entity"),
         name.alias("name"),
     )
 

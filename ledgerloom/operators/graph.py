@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from ledgerloom.session import materialize
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """edges(src, dst), undirected -> node, component (smallest node of its component)."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.where(F.col("src") != F.col("dst")).distinct())
     labels = materialize(both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
@@ -36,8 +37,4 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
             F.col("label") != F.col("_old")
         ).limit(1).count()
         labels = fresh
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     return labels.withColumnRenamed("label", "component")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import normalize_header_sql
+from ledgerloom.functions.text import normalize_header
 
 FILE = ["source_file", "sheet"]
 
@@ -26,9 +26,7 @@ def header_names(headers: DataFrame, fields=CLIENT_FIELDS) -> DataFrame:
     and for each target field f `_pos_f`, the 1-based position of its rightmost
     header (0 when absent). Positions are worked out once per file here, so
     body rows only index into their cells."""
-    named = headers.withColumn(
-        "names", F.expr(f"transform(header_cells, x -> {normalize_header_sql('x')})")
-    )
+    named = headers.withColumn("names", F.transform("header_cells", normalize_header))
     return named.select("*", *[rightmost(F.col("names"), f).alias(f"_pos_{f}") for f in fields])
 
 

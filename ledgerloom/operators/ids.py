@@ -7,15 +7,12 @@ partition plus the number of rows in all earlier partitions. The table of
 per-partition counts has one row per partition, so broadcasting it is safe
 whatever the data size.
 
-The input is first written to the shared checkpoint folder. Its row count
-then comes from the written files, and when it is at most SMALL_INDEX_ROWS
-the rows are numbered by one sorted window, a single task whose size that
-check bounds. Otherwise the range-partitioned rows, tagged with partition and
-position, are written once more before the counts are taken: range bounds
-come from a sample that Spark may redraw with a different seed on a second
-evaluation, so counts and positions must read the same written partitions.
-The ordering key must be unique, so the order inside every partition is the
-same when a task is recomputed.
+The input is first written to the shared checkpoint folder, and the
+range-partitioned rows, tagged with partition and position, once more: range
+bounds come from a sample that Spark may redraw with a different seed on a
+second evaluation, so counts and positions must read the same written
+partitions. The ordering key must be unique, so the order inside every
+partition is the same when a task is recomputed.
 """
 
 from __future__ import annotations
@@ -29,9 +26,6 @@ from ledgerloom.session import materialize
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
-# Largest input numbered by a single sorted task.
-SMALL_INDEX_ROWS = 1_000_000
-
 
 def _parts(df: DataFrame, parts: int | None) -> int:
     if parts:
@@ -39,6 +33,15 @@ def _parts(df: DataFrame, parts: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _ranged(df: DataFrame, order: Sequence[str | Column], parts: int | None) -> DataFrame:
+    """df range partitioned in `order` and written, with `_part` and `_pos` of each row."""
+    ordered = materialize(df, "numbering").repartitionByRange(_parts(df, parts), *order).sortWithinPartitions(*order)
+    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).withColumns({
+        "_part": F.shiftright(F.col("_mid"), _POS_BITS), "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)),
+    })
+    return materialize(tagged.drop("_mid"), "numbered")
+
+
 def consecutive_index(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -47,7 +50,6 @@ def consecutive_index(
     totals: Sequence[str] = (),
     running: Sequence[str] = (),
     parts: int | None = None,
-    small_rows: int = SMALL_INDEX_ROWS,
 ) -> DataFrame:
     """Adds index_col, the 0-based position of each row in `order`.
 
@@ -55,26 +57,7 @@ def consecutive_index(
     over the whole frame, and `_total_rows`, the row count. For each c in
     running, adds `_run_<c>`, the sum of c over the rows before it in order.
     """
-    staged = materialize(df, "numbering")
-    rows = staged.count()
-    if rows <= small_rows:
-        whole = Window.partitionBy()
-        before_row = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return staged.select(
-            "*",
-            (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint").alias(index_col),
-            F.lit(rows).cast("bigint").alias("_total_rows"),
-            *[F.sum(c).over(whole).alias(f"_total_{c}") for c in totals],
-            *[F.coalesce(F.sum(c).over(before_row), F.lit(0)).alias(f"_run_{c}") for c in running],
-        )
-    ordered = staged.repartitionByRange(_parts(df, parts), *order).sortWithinPartitions(*order)
-    tagged = materialize(
-        ordered.withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_mid"), _POS_BITS))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
-        .drop("_mid"),
-        "numbered",
-    )
+    tagged = _ranged(df, order, parts)
     sums = sorted(set(totals) | set(running))
     counts = tagged.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sums]
@@ -106,11 +89,10 @@ def number_rows(
     start: int | Column,
     id_col: str = "id",
     parts: int | None = None,
-    small_rows: int = SMALL_INDEX_ROWS,
 ) -> DataFrame:
     """Replaces or adds id_col with start+1, start+2, ... in `order`."""
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    indexed = consecutive_index(df, order, "_idx", parts=parts, small_rows=small_rows)
+    indexed = consecutive_index(df, order, "_idx", parts=parts)
     return indexed.withColumn(id_col, (start_col + F.col("_idx") + 1).cast("bigint")).drop(
         "_idx", "_total_rows"
     )
@@ -129,25 +111,36 @@ def rank_within(
     rank_col: str = "_rank",
     parts: int | None = None,
     size_col: str | None = None,
-    small_rows: int = SMALL_INDEX_ROWS,
 ) -> DataFrame:
     """Adds rank_col, the 1-based position of each row in `order` within its group.
 
     Unlike row_number() over a window partitioned by the group, a group held
-    by a third of all rows is spread over many tasks: rows get one global
-    position in (group, order), and a group's rank is that position minus the
-    group's first position (a grouped min, pre-aggregated before the shuffle).
+    by a third of all rows is spread over many tasks: rows are ranked inside
+    their range partition, and a group that continues from earlier partitions
+    adds the rows it had there. Only the first and last group of a partition
+    can do so, which makes at most two small rows per partition to look up.
     (group, order) must be unique and the group columns non-NULL. With
     size_col, also adds the number of rows of the group.
     """
     group, order = list(group), list(order)
-    indexed = consecutive_index(df, group + order, "_gidx", parts=parts, small_rows=small_rows).drop("_total_rows")
-    aggs = [F.min("_gidx").alias("_gstart")]
-    if size_col:
-        aggs.append(F.count(F.lit(1)).alias(size_col))
-    starts = indexed.groupBy(*group).agg(*aggs)
-    return (
-        indexed.join(starts, group)
-        .withColumn(rank_col, F.col("_gidx") - F.col("_gstart") + 1)
-        .drop("_gidx", "_gstart")
+    tagged = _ranged(df, group + order, parts)
+    key = F.struct(*group)
+    ends = tagged.groupBy("_part").agg(F.min(key).alias("_low"), F.max(key).alias("_high"))
+    crossing = (
+        tagged.join(F.broadcast(ends), "_part").where((key == F.col("_low")) | (key == F.col("_high")))
+        .groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
+    )
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    crossing = crossing.select(
+        "_part", *group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy(*group)).alias("_whole"),
     )
+    here = Window.partitionBy("_part", *group)
+    ranked = tagged.withColumn("_here", F.row_number().over(here.orderBy("_pos")))
+    if size_col:
+        ranked = ranked.withColumn("_size", F.count(F.lit(1)).over(here))
+    ranked = ranked.join(F.broadcast(crossing), ["_part", *group], "left")
+    ranked = ranked.withColumn(rank_col, F.col("_here") + F.coalesce("_before", F.lit(0)))
+    if size_col:
+        ranked = ranked.withColumn(size_col, F.coalesce("_whole", "_size"))
+    return ranked.select(*df.columns, rank_col, *[size_col] * bool(size_col))

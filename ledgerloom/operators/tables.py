@@ -32,20 +32,20 @@ def copy_rows(store: SnapshotStore, source: DataFrame, target: str) -> int:
 def duplicate_keys(df: DataFrame, key: Sequence[str] = LEDGER_KEY, id_col: str = "id") -> DataFrame:
     """Keys without a NULL part held by two or more rows: key, copies, ids (ascending)."""
     key = list(key)
-    return (
-        df.where(~any_null(key))
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_list(id_col)).alias("ids"))
-        .where(F.col("copies") > 1)
+    whole = df.where(~any_null(key)).select(*key, id_col)
+    repeated = whole.groupBy(*key).count().where("count > 1").drop("count")
+    return whole.join(repeated, key, "left_semi").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_list(id_col)).alias("ids")
     )
 
 
 def write_by_month(df: DataFrame, path: str, date_col: str = "date") -> None:
     """Write df under path split into month=yyyy-MM folders; rewriting replaces
-    only the months that occur in df."""
+    only the months that occur in df. Months are cut by date and then by a hash
+    of the row, so that several tasks write a large one."""
     (
         df.withColumn("month", F.date_format(date_col, "yyyy-MM"))
-        .repartition("month")
+        .repartitionByRange("month", F.xxhash64(*df.columns))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")

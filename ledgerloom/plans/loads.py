@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.dedup import survivors
-from ledgerloom.operators.ids import SMALL_INDEX_ROWS, consecutive_index, max_id, number_rows
+from ledgerloom.operators.ids import consecutive_index, max_id, number_rows
 from ledgerloom.sources.tables import LEDGER_KEY
 
 DELIVERY = ["load_no", "source_file"]
@@ -92,6 +92,21 @@ def delivery_report(deliveries: DataFrame, feeds: dict[str, Feed]) -> DataFrame:
     return out
 
 
+def rejected_rows(report: DataFrame, feeds: dict[str, Feed]) -> DataFrame:
+    """The rows that made deliveries fail: load_no, source_file, feed, sheet, row_no, error.
+
+    A file that fails as a whole (markers, width, columns) has one row with row_no 0."""
+    failed = report.where(F.col("status") == "rejected").select(*DELIVERY, "feed", "error").distinct()
+    out = failed.where(F.col("error") != "date").select(
+        *DELIVERY, "feed", F.lit(None).cast("string").alias("sheet"), F.lit(0).cast("bigint").alias("row_no"), "error"
+    )
+    for name, feed in feeds.items():
+        undated = feed.typed.where(F.col("date").isNull()).select("source_file", "sheet", F.col("row_no").cast("bigint"))
+        rows = failed.where((F.col("error") == "date") & (F.col("feed") == name)).join(undated, "source_file")
+        out = out.unionByName(rows.select(*out.columns))
+    return out
+
+
 def sequence_deliveries(report: DataFrame) -> DataFrame:
     """Accepted non-empty deliveries numbered 1..K in order (load_no, source_file)."""
     accepted = report.where((F.col("status") == "loaded") & (F.col("rows_loaded") > 0)).select(
@@ -119,24 +134,25 @@ def delivered_rows(seqs: DataFrame, feeds: dict[str, Feed], columns: list[str])
 
 
 def apply_files(ledger: DataFrame, rows: DataFrame, files: int, rules: LoadRules = KEEP_NEWEST,
-                start_max: int | None = None, key=LEDGER_KEY,
-                small_rows: int = SMALL_INDEX_ROWS) -> DataFrame:
+                start_max: int | None = None, key=LEDGER_KEY) -> DataFrame:
     """The ledger after applying files 1..`files` of rows (seq, pos, columns).
 
-    small_rows is the size up to which survivors are numbered in one sorted task.
+    start_max is the highest id issued so far, by default that of the ledger
+    (of its survivors if the rules collapse it first).
     """
     columns = [c for c in ledger.columns if c != "id"]
+    opening = ledger
+    if rules.collapse_start:
+        opening = survivors(ledger, ["id"], key, keep=rules.keep, nulls_equal=rules.nulls_equal)
     if files == 0:
-        if rules.collapse_start:
-            return survivors(ledger, ["id"], key, keep=rules.keep, nulls_equal=rules.nulls_equal)
-        return ledger
-    m1 = max_id(ledger) if start_max is None else start_max
+        return opening
+    m1 = max_id(opening) if start_max is None else start_max
     start = ledger.select(F.lit(0).cast("bigint").alias("seq"), F.col("id").alias("pos"), *columns)
     sequence = start.unionByName(rows.select("seq", "pos", *columns))
     final = survivors(sequence, ["seq", "pos"], key, keep=rules.keep,
                       nulls_equal=rules.nulls_equal, first_seen="_first_seq")
     final = final.withColumn("_enter", F.greatest(F.col("_first_seq"), F.lit(1)))
-    indexed = consecutive_index(final, ["seq", "pos"], totals=["_enter"], small_rows=small_rows)
+    indexed = consecutive_index(final, ["seq", "pos"], totals=["_enter"])
     m_last = F.lit(m1) + F.lit(files) * F.col("_total_rows") - F.col("_total__enter")
     return indexed.select(
         (m_last + F.col("_idx") + 1).cast("bigint").alias("id"), *columns

@@ -1,20 +1,19 @@
 """Session-level helpers: the shared scratch folder and lineage cuts.
 
 Intermediate tables go under the folder the cluster names in
-spark.checkpoint.dir, which every executor can reach. Only when the session
-has none (a local run) is a private temporary folder set as that directory.
+spark.checkpoint.dir, which every executor can reach. When the session has
+none, a new folder on its default file system is set as that directory.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a fresh local folder only if unset."""
+    """The session's checkpoint directory, set to a new folder of the default file system only if unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -23,7 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-checkpoints-"))
+    home = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration()).getHomeDirectory().toString()
+    sc.setCheckpointDir(f"{home}/.ledgerloom/{uuid.uuid4().hex[:12]}")
     return sc.getCheckpointDir()
 
 

@@ -43,15 +43,17 @@ class SnapshotStore:
         return f"{self._table_dir(table)}/v={n:08d}"
 
     def _all_versions(self, table: str) -> list[int]:
+        """Every number in use, also those of which only a side folder was written."""
         path = self._Path(self._table_dir(table))
         if not self._fs.exists(path):
             return []
         out = []
         for st in self._fs.listStatus(path):
             name = st.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit():
-                out.append(int(name[2:]))
-        return sorted(out)
+            number = name.removeprefix("v=").split(".")[0]
+            if name.startswith("v=") and number.isdigit():
+                out.append(int(number))
+        return sorted(set(out))
 
     def complete_versions(self, table: str) -> list[int]:
         return [
@@ -76,30 +78,35 @@ class SnapshotStore:
         raise FileNotFoundError(f"table {table!r} has no complete version under {self.root}")
 
     def max_issued_id(self, table: str) -> int | None:
-        """Highest id the table has ever issued, kept across truncation."""
-        n = self.latest(table)
-        if n is None:
-            return None
-        meta = self._version_dir(table, n) + ".meta"
-        if not self._fs.exists(self._Path(meta + "/_SUCCESS")):
+        """Highest id the table has issued since it was created, whether or not
+        its row is still there; None for a table without ids."""
+        if not self.exists(table) or "id" not in self.read(table).columns:
             return None
-        row = self.spark.read.parquet(meta).first()
-        return None if row is None else row["max_issued_id"]
+        meta = self.beside(table, "meta")
+        kept = meta.first()["max_issued_id"] if meta is not None else 0
+        return max(kept, self.read(table).agg(F.max("id")).first()[0] or 0)
 
-    def deliveries(self, table: str) -> DataFrame | None:
-        """Deliveries included in the newest complete version, if recorded."""
+    def beside(self, table: str, name: str) -> DataFrame | None:
+        """What was recorded under `name` with the newest complete version."""
         n = self.latest(table)
-        if n is None:
-            return None
-        path = self._version_dir(table, n) + ".deliveries"
-        if not self._fs.exists(self._Path(path + "/_SUCCESS")):
+        path = f"{self._version_dir(table, n)}.{name}" if n is not None else None
+        if path is None or not self._fs.exists(self._Path(path + "/_SUCCESS")):
             return None
         return self.spark.read.parquet(path)
 
+    def deliveries(self, table: str) -> DataFrame | None:
+        """Deliveries included in the newest complete version, if recorded."""
+        return self.beside(table, "deliveries")
+
     # ------------------------------------------------------------- writes
     def publish(self, table: str, df: DataFrame, *, max_issued_id: int | None = None,
-                deliveries: DataFrame | None = None) -> int:
-        """Write df as the next version; it becomes visible only when complete."""
+                deliveries: DataFrame | None = None, **records: DataFrame) -> int:
+        """Write df as the next version; it becomes visible only when complete.
+
+        The id counter moves on from the current version unless given; deliveries
+        and other records are kept beside the version, for `beside` to read."""
+        if max_issued_id is None:
+            max_issued_id = self.max_issued_id(table)
         versions = self._all_versions(table)
         n = (versions[-1] if versions else 0) + 1
         target = self._version_dir(table, n)
@@ -107,7 +114,9 @@ class SnapshotStore:
             self.spark.createDataFrame([(int(max_issued_id),)], _META_SCHEMA) \
                 .coalesce(1).write.mode("errorifexists").parquet(target + ".meta")
         if deliveries is not None:
-            deliveries.write.mode("errorifexists").parquet(target + ".deliveries")
+            records["deliveries"] = deliveries
+        for name, record in records.items():
+            record.write.mode("errorifexists").parquet(f"{target}.{name}")
         df.write.mode("errorifexists").parquet(target)
         return n
 
@@ -120,10 +129,11 @@ class SnapshotStore:
         return True
 
     def truncate(self, table: str) -> int:
-        """Publish an empty version, keeping the id counter beside it."""
-        current = self.read(table)
-        issued = self.max_issued_id(table)
-        top = current.agg(F.max("id")).first()[0]
-        keep = max(v for v in (issued, top, 0) if v is not None)
-        return self.publish(table, self.spark.createDataFrame([], current.schema).coalesce(1),
-                            max_issued_id=keep)
+        """Publish an empty version; the id counter stays."""
+        return self.publish(table, self.spark.createDataFrame([], self.read(table).schema).coalesce(1))
+
+    def recreate(self, table: str, schema: T.StructType | None = None) -> int:
+        """Drop the table with its id counter and create it empty, in one step:
+        readers see either the old table or the new one."""
+        empty = self.spark.createDataFrame([], schema or LEDGER_TABLES[table])
+        return self.publish(table, empty.coalesce(1), max_issued_id=0)

@@ -44,13 +44,6 @@ LEDGER_TABLES = {
     "clientprocessedstg": PROCESSED_SCHEMA,
 }
 
-# Columns that must not be NULL, per table.
-REQUIRED_COLUMNS = {
-    "bankraw": ("id", "date", "description"),
-    "clientraw": ("id", "date", "description"),
-    "clientprocessed": ("id", "date"),
-}
-
 LEDGER_KEY = ("date", "description", "amount")
 
 
@@ -73,7 +66,3 @@ def distinct_grid(grid: DataFrame) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (source_file, line_no); repeated lines are identical copies."""
     return lines.select("source_file", "line_no", "line").distinct()
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], LEDGER_TABLES[name])

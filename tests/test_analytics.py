@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import bisect
 
-from conftest import data_dir
+from ledger_rows import data_dir
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs import LedgerInputs, analytics

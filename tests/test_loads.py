@@ -6,7 +6,7 @@ import random
 from datetime import date
 
 import pytest
-from conftest import data_dir
+from ledger_rows import data_dir
 from simulate import simulate_loads
 
 from ledgerloom.jobs import LedgerInputs
@@ -74,9 +74,8 @@ def test_statement_loaded_twice(spark):
         (4, "Fee", None), (5, "Invoice 17", 350.5), (6, "Rent", -1200.0), (7, "Fee", None)]
 
 
-@pytest.mark.parametrize("small_rows", [0, 1_000_000])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_random_sequences(spark, seed, small_rows):
+def test_random_sequences(spark, seed):
     """Random small ledgers and files with many repeated keys and NULL amounts."""
     rng = random.Random(seed)
     keys = [(date(2024, 1, rng.randint(1, 3)), rng.choice(["a", "A", "b"]), rng.choice([1.0, 2.0, None]))
@@ -91,7 +90,7 @@ def test_random_sequences(spark, seed, small_rows):
         "seq bigint, pos bigint, date date, description string, amount double",
     )
     for rules in RULES:
-        final = apply_files(ldf, rdf, len(files), rules, small_rows=small_rows)
+        final = apply_files(ldf, rdf, len(files), rules)
         got = sorted((r.asDict() for r in final.collect()), key=lambda r: r["id"])
         exp = simulate_loads(ledger, files, keep=rules.keep, nulls_equal=rules.nulls_equal,
                              collapse_start=rules.collapse_start)
@@ -108,6 +107,6 @@ def test_real_bank_load_on_range_partitioned_numbering(spark):
     ledger = inputs.bankraw
     seqs = sequence_deliveries(delivery_report(manifest, {"bank": feed}))
     rows = delivered_rows(seqs, {"bank": feed}, ["date", "description", "amount"])
-    final = apply_files(ledger, rows, seqs.count(), KEEP_NEWEST, small_rows=0)
+    final = apply_files(ledger, rows, seqs.count(), KEEP_NEWEST)
     expect = load_deliveries(ledger, manifest, {"bank": feed}, KEEP_NEWEST).ledger
     assert sorted(tuple(r) for r in final.collect()) == sorted(tuple(r) for r in expect.collect())

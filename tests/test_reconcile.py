@@ -6,7 +6,7 @@ import random
 import statistics
 from datetime import date, timedelta
 
-from conftest import data_dir
+from ledger_rows import data_dir
 
 from ledgerloom.jobs import LedgerInputs
 from ledgerloom.operators.graph import connected_components

@@ -61,3 +61,22 @@ def test_monthly_export_replaces_only_written_months(spark):
     write_by_month(spark.createDataFrame([(9, date(2024, 2, 1), "z", 9.0)], BANK_SCHEMA), path)
     assert sorted(r.id for r in read_month(spark, path, "2024-02").collect()) == [9]
     assert sorted(r.id for r in read_month(spark, path, "2024-01").collect()) == [1]
+
+
+def test_stop_after_side_files_does_not_block(spark):
+    """A run ended after writing what lies beside a version, before its data."""
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.publish("t", rows(spark, [1]))
+    rows(spark, [2]).write.parquet(f"{store.root}/t/v=00000002.deliveries")
+    store.publish("t", rows(spark, [1, 2]), deliveries=rows(spark, [2]))
+    assert store.read("t").count() == 2 and store.deliveries("t").count() == 1
+
+
+def test_recreated_table_starts_its_ids_again(spark):
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.publish("t", rows(spark, [5, 9]))
+    store.truncate("t")
+    store.publish("t", rows(spark, [10]))
+    assert store.max_issued_id("t") == 10
+    store.recreate("t", BANK_SCHEMA)
+    assert store.max_issued_id("t") == 0 and store.read("t").count() == 0
