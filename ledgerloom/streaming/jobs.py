@@ -35,14 +35,16 @@ ORACLE_SQL = {
 
 
 def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored table read as a file stream (the table's files, in arrival order)."""
-    schema = LedgerInputs(spark, root).table(name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(root)
-    )
+    """A stored table read as a file stream, whether it is one file or a folder of them.
+
+    What is there at the start comes as one batch, so the order of its files does not matter."""
+    inputs = LedgerInputs(spark, root)
+    stream = spark.readStream.schema(inputs.table(name).schema)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(inputs.path(name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return stream.parquet(inputs.path(name))
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(inputs.root)
 
 
 def stream_delivery_counts(spark: SparkSession, root: str) -> DataFrame:

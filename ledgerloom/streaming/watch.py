@@ -6,12 +6,11 @@ appended to a table with its batch id, and the report takes the latest value
 of each key and rolls files up per window and feed. No watermark drops data,
 so a row counts in its window however late it arrives.
 
-The unmatched watch reads both ledgers as one stream. Bank rows wait in a
-pending table until the client stream has passed their date plus the
-window; a pending row with a client row of the same amount within the
-window is settled as matched, and a row whose window has passed with no
-such client row is reported. Client rows are kept only while a pending or
-future bank row could still use them, so the state is bounded by the window.
+The unmatched watch reads both ledgers as one stream. Bank rows wait until the
+client stream has passed their date plus the window; those that a client row of
+the same amount matches are settled, the others reported. Client rows are kept
+until the bank stream has passed them, so the state holds the window and what
+one stream is ahead of the other.
 """
 
 from __future__ import annotations
@@ -20,10 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.session import scratch_path
 from ledgerloom.sources.store import SnapshotStore
 
-_PROGRESS = T.StructType([T.StructField("date", T.DateType())])
+_PROGRESS = "batch bigint, bank date, client date"
 
 _ROWS = T.StructType([
     T.StructField("side", T.StringType()),
@@ -63,66 +61,52 @@ def stream_delivery_counts(spark: SparkSession, manifest_stream: DataFrame, chec
     )
 
 
-def _settle(store: SnapshotStore, pending: DataFrame, clients: DataFrame, days: int,
-            horizon) -> tuple[DataFrame, DataFrame]:
-    """(still pending, newly unmatched): pending bank rows with a client row of the
-    same amount within `days` are dropped; rows whose window ends before the
-    client horizon (a date literal, or None at the end of input) are unmatched."""
-    near = (F.col("p.amount") == F.col("c.amount")) & (
-        F.abs(F.datediff(F.col("p.date"), F.col("c.date"))) <= days
-    )
-    open_rows = pending.alias("p").join(clients.alias("c"), near, "left_anti")
-    if horizon is None:
-        return open_rows.limit(0), open_rows
-    decided = F.date_add(F.col("date"), days) < F.lit(horizon)
-    return open_rows.where(~decided), open_rows.where(decided)
+def _without_match(bank: DataFrame, clients: DataFrame, days: int) -> DataFrame:
+    """Bank rows for which no client row has the same amount within `days` days."""
+    near = (F.col("b.amount") == F.col("c.amount")) & (F.abs(F.datediff("b.date", "c.date")) <= days)
+    return bank.alias("b").join(clients.alias("c"), near, "left_anti")
 
 
 def watch_unmatched(spark: SparkSession, bank_stream: DataFrame, client_stream: DataFrame,
                     checkpoint: str, days: int = 3) -> DataFrame:
     """Bank rows with an amount for which no client row has that amount within
-    `days` days, once both streams have been read."""
-    store = SnapshotStore(spark, scratch_path(spark, "unmatched-watch"))
-    for t in ("pending", "clients", "unmatched"):
-        store.ensure(t, _ROWS)
-    store.ensure("bank_progress", _PROGRESS)
+    `days` days, once both streams have been read.
+
+    Later files of a stream must not hold earlier dates. The state lies beside
+    the checkpoint and is published once per batch with the batch's number, so a
+    restarted watch goes on where it stopped and skips a batch it has applied.
+    """
+    store = SnapshotStore(spark, f"{checkpoint.rstrip('/')}-state")
+    store.ensure("rows", _ROWS)
     both = bank_stream.select(F.lit("bank").alias("side"), "id", "date", "description", "amount").unionByName(
         client_stream.select(F.lit("client").alias("side"), "id", "date", "description", "amount")
     ).where(F.col("amount").isNotNull())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        horizon = batch.where(F.col("side") == "client").agg(F.max("date")).first()[0]
-        old_horizon = store.read("clients").agg(F.max("date")).first()[0]
-        horizon = max(h for h in (horizon, old_horizon) if h is not None) if (horizon or old_horizon) else None
-        clients = store.read("clients").unionByName(batch.where(F.col("side") == "client"))
-        pending = store.read("pending").unionByName(batch.where(F.col("side") == "bank"))
-        still, unmatched = _settle(store, pending, clients, days, horizon)
-        still = still.cache()
-        # later bank rows are dated no earlier than the latest bank row seen,
-        # so client rows older than that (or than a pending row) minus the
-        # window can never match again
-        floor = still.agg(F.min("date")).first()[0]
-        progress = [d for d in (
-            store.read("bank_progress").agg(F.max("date")).first()[0],
-            batch.where(F.col("side") == "bank").agg(F.max("date")).first()[0],
-        ) if d is not None]
-        bank_seen = max(progress) if progress else None
-        marks = [d for d in (floor, bank_seen) if d is not None]
-        if marks and bank_seen is not None:
-            clients = clients.where(F.col("date") >= F.date_sub(F.lit(min(marks)), days))
-        if bank_seen is not None:
-            store.publish("bank_progress", spark.createDataFrame([(bank_seen,)], _PROGRESS))
-        if unmatched.limit(1).count():
-            store.publish("unmatched", store.read("unmatched").unionByName(unmatched))
-        store.publish("clients", clients)
-        store.publish("pending", still)
-        batch.unpersist()
+        seen = store.beside("rows", "progress")
+        last = seen.first() if seen is not None else None
+        if last is not None and last["batch"] >= batch_id:
+            return
+        now = batch.groupBy("side").agg(F.max("date").alias("date")).collect()  # two rows
+        reached = {r["side"]: r["date"] for r in now}
+        for side in ("bank", "client"):
+            known = [d for d in (reached.get(side), last[side] if last else None) if d is not None]
+            reached[side] = max(known, default=None)
+        rows = store.read("rows").unionByName(batch)
+        clients = rows.where("side = 'client'")
+        waiting = _without_match(rows.where("side = 'bank'"), clients, days)
+        # A bank row is settled when the clients have passed its window; before any client has come, all wait.
+        passed = F.lit(False) if reached["client"] is None else F.date_add("date", days) < F.lit(reached["client"])
+        waiting = waiting.withColumn("side", F.when(passed, F.lit("unmatched")).otherwise(F.col("side")))
+        if reached["bank"] is not None:  # older client rows can match no later bank row
+            clients = clients.where(F.col("date") >= F.date_sub(F.lit(reached["bank"]), days))
+        kept = rows.where("side = 'unmatched'").unionByName(waiting).unionByName(clients)
+        progress = spark.createDataFrame([(batch_id, reached["bank"], reached["client"])], _PROGRESS)
+        store.publish("rows", kept, progress=progress)
 
     query = (
         both.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    _, rest = _settle(store, store.read("pending"), store.read("clients"), days, None)
-    return store.read("unmatched").unionByName(rest).select("id", "date", "description", "amount")
+    return store.read("rows").where("side != 'client'").select("id", "date", "description", "amount")
