@@ -89,6 +89,7 @@ def parts(page: str) -> Iterator[Part]:
             continue
         name = token["name"].lower()
         block += name not in INLINE
+        content, aside = stack[-1][1:] if stack else (False, False)  # a closing tag belongs to what it closes
         if token["close"]:
             end({name}, CONTENT if name not in CONTENT | {"body", "html"} else set())
         else:
@@ -99,9 +100,9 @@ def parts(page: str) -> Iterator[Part]:
             if name not in CONTENT | {"html", "body"}:
                 marks = " ".join(MARKS.findall(token["more"] or ""))
                 aside = aside or (name in ASIDE and not (name == "header" and content)) or bool(ASIDE_WORDS.search(marks))
+            content = content or name in CONTENT
             if name not in EMPTY:
-                stack.append((name, content or name in CONTENT, aside))
-        content, aside = stack[-1][1:] if stack else (False, False)
+                stack.append((name, content, aside))
         yield Part(f"<{name if name in BLOCKS | INLINE | ASIDE | CONTENT else 'other'}", " " if name == "br" else "", block, content, aside)
     yield from text(len(page))
 
