@@ -108,10 +108,10 @@ def parts(page: str) -> Iterator[Part]:
 
 
 def _score(key: str, inside: int, outside: int) -> float:
-    """A word's score lies between -1 and 1, a tag's between -2 and 0. Rare keys stay near a fixed start."""
+    """A word's score lies between -1 and 1, a tag's between -1 and 0. Rare keys stay near a fixed start."""
     usual = 0.05 if key == "aside" else 0.8 if key[0] != "<" or key[1:] in BLOCKS | INLINE else 0.5
     share = (inside + 5 * usual) / (inside + outside + 5)
-    return -2 * (1 - share) if key[0] == "<" else 2 * share - 1
+    return share - 1 if key[0] == "<" else 2 * share - 1
 
 
 def extract(page: str | None, weights: dict[str, float]) -> str:
