@@ -103,3 +103,30 @@ def suggest_counterpart_coding(spark: SparkSession, root: str, holdout_mod: int
     predicted = model.transform(featurize.transform(score))
     to_text = IndexToString(inputCol="_pred", outputCol="suggested_coding", labels=indexer.labels)
     return to_text.transform(predicted).select("id", "suggested_coding", "held_out")
+
+
+def coding_drift(client: DataFrame) -> DataFrame:
+    """Per entity and month: coded rows, and those coded unlike most rows of their description.
+
+    Codings that tie for most rows are all usual. The text `nan` counts as
+    missing, in codings and in entities. Rows are counted per entity, month,
+    description and coding before anything is joined, so a very frequent
+    description costs one row per such combination.
+    """
+    known = lambda name: F.when(F.col(name) != "nan", F.col(name))
+    counts = client.select(
+        known("talos_name").alias("entity"), F.date_format("date", "yyyy-MM").alias("month"), "description",
+        known("counterpart_coding").alias("coding"),
+    ).where(F.col("coding").isNotNull()).groupBy("entity", "month", "description", "coding").count()
+    codings = counts.groupBy("description", "coding").agg(F.sum("count").alias("n"))
+    most = codings.groupBy("description").agg(F.max("n").alias("n"))
+    usual = codings.join(most, ["description", "n"]).select("description", "coding", F.lit(True).alias("usual"))
+    drifted = F.sum(F.when(F.col("usual").isNull(), F.col("count")).otherwise(0))
+    return counts.join(usual, ["description", "coding"], "left").groupBy("entity", "month").agg(
+        F.sum("count").alias("coded_rows"), drifted.alias("drifted_rows")
+    ).withColumn("drift_share", F.col("drifted_rows") / F.col("coded_rows"))
+
+
+def client_coding_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Share of client rows per entity and month whose coding is unusual for their description."""
+    return coding_drift(LedgerInputs(spark, root).clientraw)

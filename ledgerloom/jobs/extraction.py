@@ -30,35 +30,31 @@ from ledgerloom.sources.tables import distinct_grid
 SHEET = ["source_file", "sheet"]
 
 
-def _statement_grid(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_grid(LedgerInputs(spark, root).statement_rows)
-
-
 # ------------------------------------------------------------ bank sheets
 
 def slice_statement_sections(spark: SparkSession, root: str) -> DataFrame:
     """Rows strictly between the first two marker rows of every statement sheet."""
-    grid = _statement_grid(spark, root)
+    grid = LedgerInputs(spark, root).statement_rows
     return S.slice_sections(grid, S.sheet_layout(grid)).select(*SHEET, "row_no", "cells")
 
 
 def check_statement_markers(spark: SparkSession, root: str) -> DataFrame:
     """Marker count, first and second marker rows, and whether each sheet can be sliced."""
-    return S.sheet_layout(_statement_grid(spark, root)).select(
+    return S.sheet_layout(LedgerInputs(spark, root).statement_rows).select(
         *SHEET, F.col("marker_rows").cast("bigint"), "first_marker", "second_marker", "ok"
     )
 
 
 def statement_sheet_errors(spark: SparkSession, root: str) -> DataFrame:
     """Sheets that fail the marker or width check, with the failing check."""
-    return S.sheet_errors(S.sheet_layout(_statement_grid(spark, root))).where(
+    return S.sheet_errors(S.sheet_layout(LedgerInputs(spark, root).statement_rows)).where(
         F.col("error").isNotNull()
     ).select(*SHEET, "error", "marker_rows", "width")
 
 
 def name_statement_columns(spark: SparkSession, root: str) -> DataFrame:
     """Section rows of 4-wide sheets with cells named date, unnamed1, transaction, amount."""
-    grid = _statement_grid(spark, root)
+    grid = LedgerInputs(spark, root).statement_rows
     layout = S.sheet_layout(grid)
     named = S.name_columns(S.slice_sections(grid, layout), layout)
     return named.select(*SHEET, "row_no", *S.BANK_COLUMNS)
@@ -93,16 +89,21 @@ def normalize_bank_strict(spark: SparkSession, root: str) -> DataFrame:
     return bank_feed(LedgerInputs(spark, root).statement_rows, strict=True).typed
 
 
-def check_statement_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Printed total of each statement against the sum of its section amounts."""
-    grid = _statement_grid(spark, root)
-    lines, layout = X.bank_lines(LedgerInputs(spark, root).statement_rows, materialize)
-    good = layout.where(F.col("ok") & (F.col("width") == len(S.BANK_COLUMNS)))
-    sums = lines.select(*SHEET, parse_amount("amount", "amount_kind").alias("a")).groupBy(*SHEET).agg(
+def _section_sums(lines: DataFrame) -> DataFrame:
+    """Per sheet with section rows: lines, null_amounts and section_total."""
+    return lines.select(*SHEET, parse_amount("amount", "amount_kind").alias("a")).groupBy(*SHEET).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("a").isNull()).alias("null_amounts"),
         F.coalesce(F.sum("a"), F.lit(0.0)).alias("section_total"),
     )
+
+
+def check_statement_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Printed total of each statement against the sum of its section amounts."""
+    grid = LedgerInputs(spark, root).statement_rows
+    lines, layout = X.bank_lines(grid, materialize)
+    good = layout.where(F.col("ok") & (F.col("width") == len(S.BANK_COLUMNS)))
+    sums = _section_sums(lines)
     bounds = good.select(*SHEET, "first_marker", "second_marker")
     marker_rows = (
         grid.join(bounds, SHEET)
@@ -129,6 +130,45 @@ def check_statement_totals(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def balance_check(statement_rows: DataFrame) -> DataFrame:
+    """Per sliceable statement: does its opening balance plus the amounts of its
+    section give its closing balance?
+
+    The opening balance is the first row so named above the first marker, the
+    closing balance the last one below the second. `difference` is in whole
+    cents, NULL if a balance is missing or a figure is not finite; `ok` is
+    false then.
+    """
+    lines, layout = X.bank_lines(statement_rows, materialize)
+    good = layout.where(F.col("ok") & (F.col("width") == len(S.BANK_COLUMNS)))
+    name, row = F.get(F.col("cells"), 0), F.col("row_no")
+    opening = (name == S.OPENING_BALANCE) & (row > 1) & (row < F.col("first_marker"))
+    closing = (name == S.CLOSING_BALANCE) & (row > F.col("second_marker"))
+    printed = statement_rows.where(name.isin(S.OPENING_BALANCE, S.CLOSING_BALANCE)).join(
+        good.select(*SHEET, "first_marker", "second_marker"), SHEET
+    ).withColumn("balance", parse_amount(F.get(F.col("cells"), 3), F.get(F.col("kinds"), 3)))
+    balances = printed.groupBy(*SHEET).agg(
+        F.min_by("balance", F.when(opening, row)).alias("opening_balance"),
+        F.max_by("balance", F.when(closing, row)).alias("closing_balance"),
+    )
+    figures = good.select(*SHEET).join(_section_sums(lines), SHEET, "left").join(balances, SHEET, "left").select(
+        *SHEET, "opening_balance",
+        F.coalesce("section_total", F.lit(0.0)).alias("section_total"),
+        F.coalesce("null_amounts", F.lit(0)).cast("bigint").alias("null_amounts"),
+        "closing_balance",
+    )
+    gap = F.col("closing_balance") - F.col("opening_balance") - F.col("section_total")
+    finite = F.abs(gap) < float("inf")  # Spark orders NaN above infinity
+    return figures.withColumn("difference", F.when(finite, F.round(gap, 2))).withColumn(
+        "ok", F.coalesce(F.col("difference") == 0, F.lit(False))
+    )
+
+
+def statement_balance_check(spark: SparkSession, root: str) -> DataFrame:
+    """Opening balance plus section total of each statement against its closing balance."""
+    return balance_check(LedgerInputs(spark, root).statement_rows)
+
+
 # ----------------------------------------------------------- client files
 
 def _client_headers(spark: SparkSession, root: str) -> DataFrame:

@@ -167,7 +167,18 @@ SELECT d.id, d.talos_name, d.amount, d.median, a.mad FROM d JOIN a USING (talos_
 WHERE a.mad > 0 AND d.dev > 10 * a.mad
 """
 
+UNUSUAL_CODINGS = """
+WITH r AS (SELECT nullif(talos_name, 'nan') AS entity, strftime(date, '%Y-%m') AS month, description, counterpart_coding
+           FROM clientraw WHERE counterpart_coding <> 'nan'),
+c AS (SELECT description, counterpart_coding, count(*) AS n FROM r GROUP BY ALL),
+u AS (SELECT description, counterpart_coding, n = max(n) OVER (PARTITION BY description) AS usual FROM c)
+SELECT entity, month, count(*) AS coded_rows, count(*) FILTER (NOT usual) AS drifted_rows,
+       count(*) FILTER (NOT usual) / count(*) AS drift_share
+FROM r JOIN u USING (description, counterpart_coding) GROUP BY entity, month
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "client_coding_drift": UNUSUAL_CODINGS,
     "check_statement_markers": STATEMENT_MARKERS,
     "slice_statement_sections": STATEMENT_SECTIONS,
     "name_statement_columns": NAMED_STATEMENT_COLUMNS,

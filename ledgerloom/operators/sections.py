@@ -12,10 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.tables import distinct_grid
+
 # The two rows that bound the unreconciled lines of a statement, matched
 # exactly against the first cell.
 MARKERS = ("Plus Unreconciled Statement Lines", "Total Unreconciled Statement Lines")
 TOTAL_MARKER = "Total Unreconciled Statement Lines"
+OPENING_BALANCE, CLOSING_BALANCE = "Opening balance", "Closing balance"
 
 # Statement columns, by position.
 BANK_COLUMNS = ("date", "unnamed1", "transaction", "amount")
@@ -32,40 +35,30 @@ def is_marker(markers: Sequence[str] = MARKERS) -> Column:
 def sheet_layout(grid: DataFrame, markers: Sequence[str] = MARKERS) -> DataFrame:
     """Per sheet: marker_rows, first_marker, second_marker, width and ok.
 
-    Sheets without any marker still appear. The first two markers are found
-    with a rank filter that Spark applies before the shuffle, so a sheet with
-    many marker rows never gathers them in one task.
+    Sheets without any marker still appear, and repeated copies of a row count
+    once. Rows are first reduced to one per sheet and marker (other rows to one
+    per sheet) and their width, so cells are never shuffled.
     """
-    summary = grid.groupBy(*SHEET).agg(
-        F.count_if(is_marker(markers)).alias("marker_rows"),
-        F.max(F.size("cells")).alias("width"),
-    )
-    rank = Window.partitionBy(*SHEET).orderBy("row_no")
-    first_two = (
-        grid.where(is_marker(markers))
-        .select(*SHEET, "row_no")
-        .withColumn("_rank", F.row_number().over(rank))
-        .where(F.col("_rank") <= 2)
-        .groupBy(*SHEET)
-        .agg(
-            F.min(F.when(F.col("_rank") == 1, F.col("row_no"))).alias("first_marker"),
-            F.min(F.when(F.col("_rank") == 2, F.col("row_no"))).alias("second_marker"),
-        )
+    marked = grid.groupBy(*SHEET, F.when(is_marker(markers), F.col("row_no")).alias("marker")).agg(
+        F.max(F.size("cells")).alias("width")
     )
-    return (
-        summary.join(first_two, SHEET, "left")
-        .withColumn("ok", F.col("marker_rows") >= 2)
-        .select(*SHEET, "marker_rows", "first_marker", "second_marker", "width", "ok")
+    following = F.lead("marker").over(Window.partitionBy(*SHEET).orderBy(F.col("marker").asc_nulls_last()))
+    return marked.withColumn("following", following).groupBy(*SHEET).agg(
+        F.count("marker").alias("marker_rows"),
+        F.min("marker").alias("first_marker"),
+        F.min_by("following", "marker").alias("second_marker"),
+        F.max("width").alias("width"),
+        (F.count("marker") >= 2).alias("ok"),
     )
 
 
 def slice_sections(grid: DataFrame, layout: DataFrame) -> DataFrame:
-    """Rows strictly between the first two markers of every sheet that has two."""
+    """Rows strictly between the first two markers of every sheet that has two,
+    repeated copies once."""
     bounds = layout.where("ok").select(*SHEET, "first_marker", "second_marker")
-    return (
+    return distinct_grid(
         grid.join(bounds, SHEET)
         .where((F.col("row_no") > F.col("first_marker")) & (F.col("row_no") < F.col("second_marker")))
-        .drop("first_marker", "second_marker")
     )
 
 

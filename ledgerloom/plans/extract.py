@@ -48,9 +48,8 @@ def bank_lines(statement_rows: DataFrame, keep=_as_is) -> tuple[DataFrame, DataF
     status: the sheet layout plus `error` (`markers`, `width` or NULL).
     keep is applied to the per-sheet layout (for instance to checkpoint it).
     """
-    grid = distinct_grid(statement_rows)
-    layout = keep(S.sheet_layout(grid))
-    section = S.slice_sections(grid, layout)
+    layout = keep(S.sheet_layout(statement_rows))
+    section = S.slice_sections(statement_rows, layout)
     named = S.drop_column(S.name_columns(section, layout))
     lines = named.select(
         *SHEET, "row_no", "date", "date_kind",

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+import re
 import statistics
+from collections import defaultdict
 from datetime import date, timedelta
 
 from ledger_rows import data_dir
 
 from ledgerloom.jobs import LedgerInputs
 from ledgerloom.operators.graph import connected_components
+from ledgerloom.operators.reconcile import pair_by_reference
 from ledgerloom.operators.stats import group_median
 from ledgerloom.operators.within_days import pair_within_days
 from ledgerloom.jobs.reconcile import description_links, link_description_variants
@@ -50,6 +53,58 @@ def test_within_days_on_stored_ledgers(spark):
     assert sorted(tuple(r) for r in got.collect()) == greedy(bank, client, 3)
 
 
+def test_within_days_with_one_very_frequent_amount(spark):
+    day, n = date(2024, 5, 1), 10_500
+    bank = [(i, day, "x", 5.0) for i in range(n)] + [(n, day, "x", float("nan"))]
+    client = [(2 * i, day - timedelta(days=i % 2), "x", 5.0) for i in range(n)] + [(2 * n, day, "x", float("nan"))]
+    got = pair_within_days(spark.createDataFrame(bank, LEDGER), spark.createDataFrame(client, LEDGER), 3)
+    same_day, day_before = [c[0] for c in client[:n:2]], [c[0] for c in client[1:n:2]]
+    want = dict(zip(range(n), same_day + day_before, strict=True)) | {n: 2 * n}
+    assert {r.bank_id: r.client_id for r in got.collect()} == want
+
+
+WORDS = re.compile(r"(?<!\w)(?:invoice\s+[0-9]+|ref\s+[a-z0-9]+)(?!\w)", re.IGNORECASE)
+
+
+def by_reference(bank, client):
+    """Pairs found one reference at a time: equal amounts first, then the rest by id."""
+    groups = defaultdict(lambda: ([], []))
+    for side, rows in enumerate((bank, client)):
+        for row in sorted(rows):
+            if found := WORDS.search(row[2]):
+                groups[" ".join(found[0].lower().split())][side].append(row)
+    pairs = []
+    for name, (left, right) in groups.items():
+        for equal in (True, False):
+            for b in list(left):
+                c = next((c for c in right if not equal or (b[3] is not None and b[3] == c[3])), None)
+                if c:
+                    pairs.append((b[0], c[0], name, b[1], c[1], b[3], c[3]))
+                    left.remove(b)
+                    right.remove(c)
+    return sorted(pairs, key=lambda p: p[0])
+
+
+def test_pairs_by_reference(spark):
+    rng = random.Random(8)
+    texts = ["Invoice 12 paid", "INVOICE\u00a012", "invoice 12a", "preinvoice 12", "Ref A7", "ref  a7;", "ref a7_", "rent",
+             "ref \u00e9 then invoice 9", "", "xref 1 ref 9"]  # made up for this test
+
+    def rows(n, base):
+        return [(base + i, date(2024, 1, 1 + i % 28), rng.choice(texts), rng.choice([1.0, 2.0, 3.0, None])) for i in range(n)]
+
+    bank, client = rows(120, 1), rows(90, 1000)
+    got = pair_by_reference(spark.createDataFrame(bank, LEDGER), spark.createDataFrame(client, LEDGER))
+    assert sorted((tuple(r) for r in got.collect()), key=lambda p: p[0]) == by_reference(bank, client)
+
+
+def test_pairs_by_reference_on_stored_ledgers(spark):
+    inputs = LedgerInputs(spark, data_dir("sf0.001"))
+    sides = [[tuple(r) for r in t.select("id", "date", "description", "amount").collect()] for t in (inputs.bankraw, inputs.clientraw)]
+    got = [tuple(r) for r in pair_by_reference(inputs.bankraw, inputs.clientraw).collect()]
+    assert got and sorted(got, key=lambda p: p[0]) == by_reference(*sides)
+
+
 def union_find(edges):
     parent = {}
 

@@ -7,6 +7,8 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from ledgerloom.jobs.extraction import balance_check
+from ledgerloom.operators.sections import sheet_layout
 from ledgerloom.plans import extract as X
 from ledgerloom.plans.feeds import bank_feed, client_sheet_feed
 from ledgerloom.sources.tables import GRID_SCHEMA
@@ -127,3 +129,28 @@ def test_statement_totals_and_quarantine(spark, tmp_path):
         ("bank", "bad_date", 5): ("date", bad_date[4]),
         ("client", "m", 0): ("columns", ["Date", "Amount"]),
     }
+
+
+def test_balances_of_statements(spark):
+    late = STATEMENT[:1] + STATEMENT[2:] + [["Closing balance", None, None, "7"]]  # no opening, two closing balances
+    even = [[*r[:3], "-15"] if r[3] == "(15)" else r for r in STATEMENT]
+    off = [[*r[:3], "899.5"] if r[0] == "Opening balance" else r for r in STATEMENT]
+    unread = [[*r[:3], "n/a"] if r[0] == "Closing balance" else r for r in STATEMENT]
+    sheets = grid(spark, {"fee": STATEMENT, "even": even, "late": late, "off": off, "unread": unread, "cut": STATEMENT[:5]})
+    got = {r.source_file: tuple(r)[2:] for r in balance_check(sheets.unionByName(sheets)).collect()}
+    total = -1200 + 350.5 - 1200  # the fee of (15) is unreadable
+    assert got == {
+        "fee": (900.0, total, 1, -1164.5, -15.0, False),
+        "even": (900.0, total - 15, 0, -1164.5, 0.0, True),
+        "late": (None, total, 1, 7.0, None, False),
+        "off": (899.5, total, 1, -1164.5, -14.5, False),
+        "unread": (900.0, total, 1, None, None, False),
+    }
+
+
+def test_layout_shuffles_no_cells(spark):
+    sheets = grid(spark, {"a": STATEMENT, "b": STATEMENT[:4]})
+    layout = sheet_layout(sheets.unionByName(sheets))
+    assert {tuple(r) for r in layout.collect()} == {("a", "S", 2, 3, 8, 4, True), ("b", "S", 1, 3, None, 4, False)}
+    plan = layout._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "cells" in line]
