@@ -7,8 +7,8 @@ partition plus the number of rows in all earlier partitions. The table of
 per-partition counts has one row per partition, so broadcasting it is safe
 whatever the data size.
 
-The input is first written to the shared checkpoint folder, and the
-range-partitioned rows, tagged with partition and position, once more: range
+The range-partitioned rows, tagged with partition and position, are written
+to the shared checkpoint folder before they are counted: range
 bounds come from a sample that Spark may redraw with a different seed on a
 second evaluation, so counts and positions must read the same written
 partitions. The ordering key must be unique, so the order inside every
@@ -33,9 +33,12 @@ def _parts(df: DataFrame, parts: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _ranged(df: DataFrame, order: Sequence[str | Column], parts: int | None) -> DataFrame:
-    """df range partitioned in `order` and written, with `_part` and `_pos` of each row."""
-    ordered = materialize(df, "numbering").repartitionByRange(_parts(df, parts), *order).sortWithinPartitions(*order)
+def _ranged(df: DataFrame, order: Sequence[str | Column], parts: int | None, stored: bool = False) -> DataFrame:
+    """df range partitioned in `order` and written, with `_part` and `_pos` of each row.
+
+    Finding the ranges reads df once more, so it is written first unless it is `stored` already.
+    """
+    ordered = (df if stored else materialize(df, "numbering")).repartitionByRange(_parts(df, parts), *order).sortWithinPartitions(*order)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).withColumns({
         "_part": F.shiftright(F.col("_mid"), _POS_BITS), "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)),
     })
@@ -111,6 +114,7 @@ def rank_within(
     rank_col: str = "_rank",
     parts: int | None = None,
     size_col: str | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Adds rank_col, the 1-based position of each row in `order` within its group.
 
@@ -120,10 +124,11 @@ def rank_within(
     adds the rows it had there. Only the first and last group of a partition
     can do so, which makes at most two small rows per partition to look up.
     (group, order) must be unique and the group columns non-NULL. With
-    size_col, also adds the number of rows of the group.
+    size_col, also adds the number of rows of the group. `stored` says that df
+    only selects from stored tables, so reading it twice costs less than a copy.
     """
     group, order = list(group), list(order)
-    tagged = _ranged(df, group + order, parts)
+    tagged = _ranged(df, group + order, parts, stored)
     key = F.struct(*group)
     ends = tagged.groupBy("_part").agg(F.min(key).alias("_low"), F.max(key).alias("_high"))
     crossing = (
