@@ -39,9 +39,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Masks secrets; all documents stay."""
-    spans = secret_scan.scan_documents(docs).where(F.size("spans") > 0)
-    found = materialize(spans.withColumnRenamed("doc_id", "_doc"), "secrets")
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
+    found = materialize(secret_scan.find_secrets(docs), "secrets")  # by text, as ids may repeat or be missing
+    joined = docs.join(found, secret_scan.blob(F.col("text")) == F.col("blob"), "left")
     masked = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col("spans")))
     text = joined.withColumn("text", masked)
     if "n_chars" in docs.columns:

@@ -101,16 +101,15 @@ def _hint(rule: Rule) -> str:
     return rule.pattern[:-1] + "{%d,}" % rule.least if rule.kind == "hex" else rule.pattern
 
 
-def scan_documents(
+def find_secrets(
     docs: DataFrame, ledger_path: str | None = None, key: str = "doc_id", text: str = "text", rules: tuple[Rule, ...] = RULES
 ) -> DataFrame:
-    """(key, spans array<struct<start, rank, end, kind>>) for every row of docs, sorted.
+    """(blob, spans array<struct<start, rank, end, kind>>): one row for each text of docs with findings.
 
     Positions count characters from 0, end exclusive; rank is the place of the
     kind in rules. With ledger_path, blobs and rules recorded there are not read
-    again, and new ones are added; without it every blob is new. Null and empty
-    texts have no findings; repeated rows and null keys stay; other columns are
-    ignored.
+    again, and new ones are added; without it every blob is new. The ledger's
+    other texts are listed too.
     """
     spark = docs.sparkSession
     ledger = None
@@ -126,7 +125,19 @@ def scan_documents(
     spans = F.transform("findings", lambda f: F.struct(
         f["start"].alias("start"), F.array_position(kinds, f["kind"]).alias("rank"), f["end"].alias("end"), f["kind"].alias("kind")
     ))
-    known = known.select("blob", F.array_sort(F.array_distinct(F.filter(spans, lambda s: s["rank"] > 0))).alias("spans"))
+    spans = F.array_sort(F.array_distinct(F.filter(spans, lambda s: s["rank"] > 0)))
+    return known.select("blob", spans.alias("spans")).where(F.size("spans") > 0)
+
+
+def scan_documents(
+    docs: DataFrame, ledger_path: str | None = None, key: str = "doc_id", text: str = "text", rules: tuple[Rule, ...] = RULES
+) -> DataFrame:
+    """(key, spans) for every row of docs, sorted; spans and ledger_path are those of find_secrets.
+
+    Null and empty texts have no findings; repeated rows and null keys stay;
+    other columns are ignored.
+    """
+    known = find_secrets(docs, ledger_path, key, text, rules)
     rows = docs.select(key, blob(F.col(text)).alias("blob"))
     none = F.array().cast("array<struct<start:bigint,rank:bigint,end:bigint,kind:string>>")
     return rows.join(known, "blob", "left").select(key, F.coalesce("spans", none).alias("spans"))
