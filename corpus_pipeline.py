@@ -15,26 +15,24 @@ from ledgerloom.session import materialize
 from ledgerloom.sources.tables import read_input
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of docs whose doc_id is in kept."""
-    return docs.join(kept.select(F.col("doc_id").alias("_kept")), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-
-
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters and those far from every known language."""
-    found = language.identify(docs, queries.train_language(spark, sf_dir))
-    return _only(docs, materialize(found.where(~F.col("rejected")), "known-language"))
+    row = F.struct(*docs.columns).alias("row")  # whole rows, as ids may repeat or be missing
+    found = language.identify(docs, queries.train_language(spark, sf_dir), row)
+    return found.where(~F.col("rejected")).select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near-duplicates."""
+    """Keeps one row of each group of near-duplicates."""
     return simhash.keep_one_of_each(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold benchmark items."""
-    found = decontaminate.find_contamination(docs, read_input(spark, sf_dir, "benchmark"))
-    return _only(docs, materialize(found.where(~F.col("contaminated")), "clean-documents"))
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = decontaminate.find_contamination(rows, read_input(spark, sf_dir, "benchmark"), "_row")
+    clean = materialize(found.where(~F.col("contaminated")).select("_row"), "clean-documents")
+    return rows.join(clean, "_row", "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DIMENSIONS = 4096
 BLOCK = 1 << 20  # characters taken at a time
@@ -150,4 +151,5 @@ def identify(docs: DataFrame, centroids: Centroids, key: str | Column = "doc_id"
             columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), (pa.string(), pa.float64(), pa.bool_()), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], [name, "lang_pred", "score", "rejected"])
 
-    return rows.mapInArrow(predicted, f"`{name}` {rows.dtypes[0][1]}, lang_pred string, score double, rejected boolean")
+    schema = StructType([rows.schema[name]]).add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
+    return rows.mapInArrow(predicted, schema)

@@ -154,7 +154,9 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of docs whose key names their group of near-duplicates."""
-    groups = near_duplicates(docs, key, text)
-    kept = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_kept")).distinct()
-    return docs.join(kept, F.col(key).eqNullSafe(F.col("_kept")), "left_semi")
+    """One row of docs for each group of near-duplicates: one with the smallest key; null keys come last."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")  # written, so numbers stay
+    order = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("id"), F.col("_row").alias("number"))
+    groups = near_duplicates(rows.select(order.alias("_order"), text), "_order", text)
+    kept = materialize(groups.select(F.col("component_id.number").alias("_row")).distinct(), "kept-rows")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
