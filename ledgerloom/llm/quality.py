@@ -1,8 +1,9 @@
 """Quality rules: plain rules first, then an isolation forest over the rules' statistics.
 
-Trees split the statistics of a small sample at random. Documents with unusual
-statistics are alone after few splits, so short paths mean anomalies. Labelled
-documents set the path length from which on a document is dropped.
+Trees split the statistics of a few documents labelled good at random places of
+the whole range that a statistic can have. Documents unlike them soon come to
+parts that hold none, so short paths mean anomalies. All documents labelled good
+set the path length from which on a document is dropped.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from ledgerloom.session import materialize
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 # n_marks: exclamation and question marks.
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_marks")
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_marks", "n_lines")
 BINS = 1000
 
 
@@ -51,7 +52,7 @@ def statistics(text: str | None) -> tuple[int, ...]:
     lines = [line for line in raw.split(b"\n") if line and not line.isspace()]
     return (
         len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
-        repeated_words(ids), sum(map(text.count, "!?")),
+        repeated_words(ids), sum(map(text.count, "!?")), len(lines),
     )
 
 
@@ -69,9 +70,10 @@ def rule_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def features(values: np.ndarray) -> np.ndarray:
-    """Symbols and marks per word, from rows of STATISTICS: these do not depend on length or language."""
+    """All rule statistics per word or, for repeated lines, per line: these do not depend on length."""
     of = dict(zip(STATISTICS, values.T.astype(float), strict=True))
-    return np.column_stack([of[s] / np.maximum(of["n_words"], 1) for s in ("n_symbols", "n_marks")])
+    per = {"word_chars": "n_words", "n_symbols": "n_words", "n_marks": "n_words", "n_repeat_words": "n_words", "n_dup_lines": "n_lines"}
+    return np.column_stack([of[s] / np.maximum(of[whole], 1) for s, whole in per.items()])
 
 
 @dataclass
@@ -97,22 +99,24 @@ class IsolationForest:
     def _tree(cls, rows: np.ndarray, deepest: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
         nodes: list[list[float]] = []
 
-        def add(own: np.ndarray, depth: int) -> int:
-            at, spread = len(nodes), np.flatnonzero(own.min(axis=0) < own.max(axis=0))
+        def add(own: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int) -> int:
+            at = len(nodes)
             nodes.append([-1, 0, 0, 0, depth + cls._average(len(own))])
-            if depth < deepest and len(spread):
-                feature = int(random.choice(spread))
-                value = random.uniform(own[:, feature].min(), own[:, feature].max())
-                below = own[:, feature] <= value
-                nodes[at][:4] = [feature, value, add(own[below], depth + 1), add(own[~below], depth + 1)]
+            if depth < deepest and len(own) > 1:
+                feature = int(random.integers(rows.shape[1]))
+                value = random.uniform(low[feature], high[feature])
+                below, lower, upper = own[:, feature] <= value, low.copy(), high.copy()
+                lower[feature] = upper[feature] = value
+                nodes[at][:4] = [feature, value, add(own[below], low, upper, depth + 1), add(own[~below], lower, high, depth + 1)]
             return at
 
-        add(rows, 0)
+        # Ranges go beyond the rows, so that a rate that is 0 in all of them counts too.
+        add(rows, np.zeros(rows.shape[1]), np.maximum(2 * rows.max(axis=0), 1), 0)
         feature, value, left, right, length = np.array(nodes).T
         return feature.astype(int), value, left.astype(int), right.astype(int), length
 
     def score(self, rows: np.ndarray) -> np.ndarray:
-        """From near 0 for usual rows to 1 for those that are alone at once."""
+        """From near 0 for usual rows to 1 for those that are apart at once."""
         total = np.zeros(len(rows))
         for feature, value, left, right, length in self.trees:
             at = np.zeros(len(rows), dtype=int)
@@ -135,17 +139,17 @@ def anomaly_scores(measured: DataFrame, forest: IsolationForest) -> DataFrame:
     return measured.mapInArrow(scored, ", ".join([*(f"`{n}` {t}" for n, t in measured.dtypes), "anomaly double"]))
 
 
-def calibrate(scored: DataFrame, good: str, lost: float = 0.002) -> float:
+def calibrate(good: DataFrame, lost: float = 0.002) -> float:
     """The lowest anomaly score above which at most the share `lost` of good rows lies.
 
-    Counts all labelled rows in BINS bins. Without good rows nothing is an anomaly.
+    Counts all rows in BINS bins. Without good rows nothing is an anomaly.
     """
-    bins = scored.where(F.col(good)).groupBy(F.floor(F.col("anomaly") * BINS).alias("bin")).count().collect()
+    bins = good.groupBy(F.floor(F.col("anomaly") * BINS).alias("bin")).count().collect()
     counts = np.zeros(BINS + 1)
     for row in bins:
         counts[row["bin"]] = row["count"]
     if not counts.any():
-        return 1.0
+        return float("inf")
     above = counts[::-1].cumsum()[::-1]
     return (int(np.flatnonzero(above > lost * counts.sum())[-1]) + 1) / BINS
 
@@ -156,18 +160,17 @@ def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     base_failed: fewer than 10 words, or over a fifth of the words in repeated
     windows. Others are kept unless the forest finds them less usual than nearly
     all documents of quality 1 in labels (key, quality). The forest is grown on
-    about `sample` rows that pass the plain rules; statistics and threshold
-    cover all rows. Null and empty texts have no words, so they fail. Repeated
+    about `sample` of these that pass the plain rules; the threshold covers all
+    of them. Null and empty texts have no words, so they fail. Repeated
     rows and null keys stay; labels with a null key or quality are not used.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measured = materialize(rule_statistics(docs, key, text).withColumn("base_failed", failed), "rule-statistics")
+    known = labels.where((F.col("quality") == 1) & F.col(key).isNotNull()).select(F.col(key).alias("_key"))
     usable = measured.where(~F.col("base_failed"))
-    share = min(1.0, sample / max(usable.count(), 1))
-    drawn = usable.where(F.pmod(F.xxhash64(key, *STATISTICS), F.lit(1_000_000)) < share * 1_000_000).select(*STATISTICS)
+    good = materialize(usable.join(known, F.col(key) == F.col("_key")).select(key, *STATISTICS), "good-statistics")
+    share = min(1.0, sample / max(good.count(), 1))
+    drawn = good.where(F.pmod(F.xxhash64(key, *STATISTICS), F.lit(1_000_000)) < share * 1_000_000).select(*STATISTICS)
     forest = IsolationForest.grow(features(np.array(drawn.collect(), dtype=np.int64).reshape(-1, len(STATISTICS))))
-    scored = materialize(anomaly_scores(measured, forest), "anomaly-scores")
-    known = labels.select(F.col(key).alias("_key"), (F.col("quality") == 1).alias("_good")).where("_key is not null")
-    labelled = scored.where(~F.col("base_failed")).join(known, F.col(key) == F.col("_key"))
-    most = calibrate(labelled, "_good")
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < most))
+    most = calibrate(anomaly_scores(good, forest))
+    return anomaly_scores(measured, forest).withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < most))
