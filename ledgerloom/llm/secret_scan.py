@@ -32,6 +32,13 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+# A private key up to its END line, or without one to the end of its base64 lines, the last of which may be short.
+# Breaks between lines may be written as \n. Possessive loops keep long texts off the matcher's stack.
+KEY_BLOCK = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])++(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    r"(?:(?:(?:\s|\\[nr])++[A-Za-z0-9+/]{16,}+=*+)++(?:(?:\s|\\[nr])++[A-Za-z0-9+/]++=*+(?=[ \t]*+(?:[\r\n\\]|$)))?+)?+)"
+)
 RULES = (
     Rule(
         "assign",
@@ -40,7 +47,7 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]+", 0, 24),
-    Rule("key_block", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("key_block", KEY_BLOCK, 0, 1, version=2),
 )
 LEDGER_SCHEMA = "blob string, rules array<string>, findings array<struct<kind:string,start:bigint,end:bigint>>"
 
@@ -121,7 +128,9 @@ def find_secrets(
         fresh.write.mode("append").parquet(ledger_path)
         fresh = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
     kinds = F.array(*[F.lit(rule.kind) for rule in rules])
-    known = fresh.where(F.size("findings") > 0).groupBy("blob").agg(F.flatten(F.collect_list("findings")).alias("findings"))
+    run = F.array_intersect("rules", F.array(*[F.lit(rule.name) for rule in rules]))  # not what older versions found
+    current = F.filter("findings", lambda f: F.array_contains(F.transform(run, lambda r: F.substring_index(r, "@", 1)), f["kind"]))
+    known = fresh.where(F.size("findings") > 0).withColumn("findings", current).groupBy("blob").agg(F.flatten(F.collect_list("findings")).alias("findings"))
     spans = F.transform("findings", lambda f: F.struct(
         f["start"].alias("start"), F.array_position(kinds, f["kind"]).alias("rank"), f["end"].alias("end"), f["kind"].alias("kind")
     ))
