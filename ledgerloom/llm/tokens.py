@@ -82,18 +82,22 @@ class TextEncoder:
 
     Meant for byte-level BPE that never joins characters across the start of
     white space: there the ids of a text are those of its pieces in order.
-    Strings of special tokens are ordinary text. `most` bounds the pieces
-    remembered, and so the memory.
+    Texts with an added token of the file, such as <|endoftext|>, are encoded
+    whole, as such a token also changes what stands beside it. `most` bounds the
+    pieces remembered, and so the memory.
     """
 
     def __init__(self, path: str, most: int = 400_000):
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        self.words = _Words(tokenizer, most)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words = _Words(self.tokenizer, most)
 
     def encode(self, text: str | None, end: int) -> np.ndarray:
         """The ids of text (null: empty), then the id `end`."""
         text = text or ""
+        if any(token in text for token in self.added):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return np.array([*ids, end], dtype="<u4")
         first, *words = text.replace("\n", " \n").split(" ")
         try:
             known = self.words.rest[first] + b"".join(map(self.words.__getitem__, words))

@@ -78,9 +78,7 @@ def secrets(text):
 
 
 def token_ids(path, text, end):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    return [*Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids, end]
 
 
 def crc(ids):
