@@ -28,11 +28,18 @@ TOKEN = re.compile(
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 # Elements, and words in class, id or role, that mark what is not part of an article.
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button"}
-ASIDE_WORDS = re.compile(
-    r"(?<![a-z])(?<!with[-_])(?<!has[-_])(?<!no[-_])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|nav\w*|menu|breadcrumbs?|footer|"
-    r"comments?|respond|disqus\w*|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|social|related|complementary)(?![a-z])",
-    re.IGNORECASE,
+_WORDS = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|nav\w*|menu|breadcrumbs?|footer|"
+    r"comments?|respond|disqus\w*|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|social|related|complementary)"
 )
+ASIDE_WORDS = re.compile(rf"(?<![a-z])(?<!with[-_])(?<!has[-_])(?<!no[-_]){_WORDS}(?![a-z])", re.IGNORECASE)
+# Names made of nothing but such words and words for parts of a page: share-buttons, but not share-price.
+_PARTS = (
+    r"(?:area|articles?|bar|block|box|buttons?|container|icons?|inner|items?|links?|list|module|panel|posts?|section|signup|stories|"
+    r"thread|unit|widget|wrap|wrapper|top|bottom|left|right|facebook|twitter|linkedin|whatsapp|email|\d+)"
+)
+ASIDE_NAME = re.compile(rf"(?:{_PARTS}[-_]+)*{_WORDS}(?:[-_]+(?:{_WORDS}|{_PARTS}))*", re.IGNORECASE)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTENT = {"article", "main"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
@@ -56,17 +63,40 @@ class Part:
     aside: bool
 
 
-def parts(page: str) -> Iterator[Part]:
-    """The tags and texts of a page in order; scripts, styles, comments and the like are left out."""
-    stack: list[tuple[str, bool, bool]] = []  # name, inside content, inside something aside
+def _named_aside(name: str, more: str) -> bool:
+    """Whether a whole class, id or role of an element says that it is aside; ids of headings come from their text."""
+    for mark in MARKS.finditer(more):
+        if not (name in HEADINGS and mark[0][:2].lower() == "id") and any(map(ASIDE_NAME.fullmatch, mark[1].strip("\"'").split())):
+            return True
+    return False
+
+
+def _mostly_links(texts: list[tuple[Part, bool]]) -> bool:
+    words = [(len(part.text.split()), linked) for part, linked in texts if part.key[0] != "<"]
+    return 2 * sum(n for n, linked in words if linked) > sum(n for n, _ in words)
+
+
+def parts(page: str) -> list[Part]:
+    """The tags and texts of a page in order; scripts, styles, comments and the like are left out.
+
+    Inside content, a word within a longer class or id marks a block as aside only if most of its words are links.
+    """
+    stack: list[tuple[str, bool, bool, int]] = []  # name, inside content, inside something aside, number of the doubtful block around
+    found: list[Part] = []
+    doubtful: list[list[tuple[Part, bool]]] = [[]]  # their parts, and whether they are in links; 0 stands for none
     block, at = 0, 0
 
-    def text(until: int) -> Iterator[Part]:
+    def add(part: Part, doubt: int) -> None:
+        found.append(part)
+        if doubt:
+            doubtful[doubt].append((part, any(name == "a" for name, *_ in stack)))
+
+    def text(until: int) -> None:
         if until > at:
             inner = next((name for name, *_ in reversed(stack) if name not in INLINE), "body")
-            content, aside = stack[-1][1:] if stack else (False, False)
+            content, aside, doubt = stack[-1][1:] if stack else (False, False, 0)
             key = "aside" if aside else inner if inner in BLOCKS else "other"
-            yield Part(key, html.unescape(page[at:until]), block, content, aside)
+            add(Part(key, html.unescape(page[at:until]), block, content, aside), doubt)
 
     def end(names: set[str], within: set[str]) -> None:
         for i in range(len(stack) - 1, -1, -1):
@@ -82,29 +112,39 @@ def parts(page: str) -> Iterator[Part]:
         if not token:  # a plain < in the text
             start = page.find("<", start + 1)
             continue
-        yield from text(start)
+        text(start)
         at = token.end()
         start = page.find("<", at)
         if not token["name"]:
             continue
         name = token["name"].lower()
         block += name not in INLINE
-        content, aside = stack[-1][1:] if stack else (False, False)  # a closing tag belongs to what it closes
+        content, aside, doubt = stack[-1][1:] if stack else (False, False, 0)  # a closing tag belongs to what it closes
         if token["close"]:
             end({name}, CONTENT if name not in CONTENT | {"body", "html"} else set())
         else:
             if name not in INLINE:
                 end({"p"}, CONTAINERS)
             end(ENDS.get(name, set()), CONTAINERS)
-            content, aside = stack[-1][1:] if stack else (False, False)
+            content, aside, doubt = stack[-1][1:] if stack else (False, False, 0)
             if name not in CONTENT | {"html", "body"}:
                 marks = " ".join(MARKS.findall(token["more"] or ""))
-                aside = aside or (name in ASIDE and not (name == "header" and content)) or bool(ASIDE_WORDS.search(marks))
+                aside = aside or (name in ASIDE and not (name == "header" and content))
+                if not aside and ASIDE_WORDS.search(marks):
+                    aside = not content or _named_aside(name, token["more"])
+                    if not aside and not doubt and name not in INLINE | HEADINGS | EMPTY:
+                        doubt = len(doubtful)
+                        doubtful.append([])
             content = content or name in CONTENT
             if name not in EMPTY:
-                stack.append((name, content, aside))
-        yield Part(f"<{name if name in BLOCKS | INLINE | ASIDE | CONTENT else 'other'}", " " if name == "br" else "", block, content, aside)
-    yield from text(len(page))
+                stack.append((name, content, aside, doubt))
+        key = f"<{name if name in BLOCKS | INLINE | ASIDE | CONTENT else 'other'}"
+        add(Part(key, " " if name == "br" else "", block, content, aside), doubt)
+    text(len(page))
+    for own in filter(_mostly_links, doubtful):
+        for part, _ in own:
+            part.aside, part.key = True, part.key if part.key[0] == "<" else "aside"
+    return found
 
 
 def _score(key: str, inside: int, outside: int) -> float:
@@ -116,7 +156,7 @@ def _score(key: str, inside: int, outside: int) -> float:
 
 def extract(page: str | None, weights: dict[str, float]) -> str:
     """The main text: one line per block, white space inside a block as one space; empty if there is none."""
-    found = list(parts(page or ""))
+    found = parts(page or "")
     best, first, last, total, start = 0.0, 0, 0, 0.0, 0
     for i, part in enumerate(found):
         if part.content and part.aside:
@@ -143,7 +183,7 @@ def learn_weights(pages: DataFrame, column: str = "html") -> dict[str, float]:
         inside, outside = defaultdict(int), defaultdict(int)
         for batch in source:
             for page in batch.column(0):
-                found = list(parts(page.as_py() or ""))
+                found = parts(page.as_py() or "")
                 if any(part.content for part in found):
                     for part in found:
                         into = inside if part.content and not part.aside else outside
