@@ -93,9 +93,9 @@ def learn(
 ) -> Centroids:
     """Centroids of each language in labelled.
 
-    Document frequencies and language sizes cover all rows that have a language
-    and a text. The centroids of a language come from about `sample` texts of
-    it, chosen by a hash of the text. The limit for rejection lies half-way
+    Document frequencies cover all rows that have a language and a text. The
+    centroids of a language come from about `sample` different texts of it,
+    chosen by a hash of the text; copies count once. The limit for rejection lies half-way
     between a random text and the farthest of these texts.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
@@ -113,10 +113,11 @@ def learn(
     seen = np.array([frequency.get(g, 0) for g in range(DIMENSIONS)])
     idf = np.log((1 + frequency.get(-1, 0)) / (1 + seen)) + 1
 
-    sizes = rows.groupBy("lang").count()
-    share = F.lit(float(sample)) / F.col("count")
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    chosen = rows.join(F.broadcast(sizes), "lang").where(draw < share).select("lang", "text")  # a row per language
+    hashed = rows.withColumn("hash", F.xxhash64("text"))
+    sizes = hashed.groupBy("lang").agg(F.count_distinct("hash").alias("texts"))
+    draw = F.pmod("hash", F.lit(1_000_000)) / 1_000_000
+    drawn = hashed.join(F.broadcast(sizes), "lang").where(draw < F.lit(float(sample)) / F.col("texts"))  # a row per language
+    chosen = drawn.dropDuplicates(["lang", "hash"]).select("lang", "text")
 
     def cluster(texts: pd.DataFrame) -> pd.DataFrame:
         counts = np.vstack([trigram_counts(t) for t in texts["text"]])
