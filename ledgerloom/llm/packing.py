@@ -64,7 +64,11 @@ def best_configuration(worth: np.ndarray, size: int) -> np.ndarray:
 
 
 def solve(histogram: np.ndarray, size: int, rounds: int = 400) -> list[tuple[np.ndarray, float]]:
-    """Configurations and how often to use each, covering close to the whole histogram."""
+    """Configurations and how often to use each.
+
+    With many different lengths, `rounds` end long before the histogram is
+    covered; `fill` then packs most of the pieces.
+    """
     present = histogram > 0
     covered, found = np.zeros(size + 1), []
     share = np.where(present, histogram, 1)
