@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontaminate, language, main_text, packing, quality, secret_scan, simhash, url_rules, wavelet
+from ledgerloom.llm import alignment, decontaminate, language, main_text, packing, quality, secret_scan, simhash, toxicity, url_rules, wavelet
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.tables import read_input
 
@@ -102,3 +102,17 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The fingerprint of every document and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicates(read_input(spark, root, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    docs = read_input(spark, root, "documents")
+    return alignment.describe_alignment(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labelled documents that are not held out."""
+    docs = read_input(spark, root, "documents")
+    learned = toxicity.learn(docs, read_input(spark, root, "labels").where(~_held_out()))
+    scored = toxicity.score_texts(docs, learned)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -83,13 +83,14 @@ class TextEncoder:
     Meant for byte-level BPE that never joins characters across the start of
     white space: there the ids of a text are those of its pieces in order.
     Texts with an added token of the file, such as <|endoftext|>, are encoded
-    whole, as such a token also changes what stands beside it. `most` bounds the
-    pieces remembered, and so the memory.
+    whole, as such a token also changes what stands beside it; if `plain`, it is
+    text like any other. `most` bounds the pieces remembered, and so the memory.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 400_000, plain: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer.encode_special_tokens = plain
+        self.added = [] if plain else [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = _Words(self.tokenizer, most)
 
     def encode(self, text: str | None, end: int) -> np.ndarray:
