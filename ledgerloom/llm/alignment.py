@@ -32,8 +32,10 @@ from ledgerloom.session import materialize
 
 SPACE = "▁"  # how sentencepiece writes a space
 SPACED = re.compile(r" +[^ \n]*|\n[^ \n]*")
-BATCH_BYTES = 4_000_000  # of text whose tokens are grouped at once
+BATCH_TOKENS = 500_000  # of A, which are grouped at once
+REMEMBERED = 150_000  # words or pieces by each encoder
 ALIGNED = ["a", "b", "a_ends", "b_ends"]
+NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
 class _SpacedPieces(_Pieces):
@@ -52,7 +54,7 @@ class PieceEncoder:
     models encode texts whole.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = REMEMBERED):
         self.model = SentencePieceProcessor(model_file=path)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.vocab_size())]
         self.by_word = SPACE in pieces and not any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in pieces)
@@ -87,9 +89,11 @@ class Aligner:
     """Both encoders, and the bytes of their tokens."""
 
     def __init__(self, a: str, b: str):
-        self.a, self.b = TextEncoder(a, plain=True), PieceEncoder(b)
+        self.a, self.b = TextEncoder(a, REMEMBERED, plain=True), PieceEncoder(b)
         self.bytes = token_bytes(self.a), self.b.bytes
         self.sizes = [np.array([len(token) for token in known], dtype=np.int64) for known in self.bytes]
+        # Every token of A, then of B, as it is written within a group and at the end of its side of the group.
+        self.written = [b"%d%c" % (i, c) for known, marks in zip(self.bytes, (b",|", b",;"), strict=True) for i in range(len(known)) for c in marks]
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a space and the text, by A and by B; none if a tokenizer changes the text."""
@@ -122,8 +126,62 @@ def last_tokens(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, n
     return ends(points[:count]), ends(points[count:])
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, sizes.cumsum()).astype(np.int32)), pa.array(values.astype(np.int32)))
+@dataclass
+class Aligned:
+    """The tokens of some texts in a row, by A and by B, with how many of them and of groups each text has."""
+
+    ids: list[np.ndarray]
+    tokens: list[np.ndarray]
+    ends: list[np.ndarray]  # for each group, how many tokens of its text stand up to its end
+    groups: np.ndarray
+
+    @classmethod
+    def of(cls, both: Aligner, found: list[tuple[np.ndarray, np.ndarray]]) -> Aligned:
+        ids = [np.concatenate(side) for side in zip(*found, strict=True)]
+        tokens = [np.array([len(own) for own in side]) for side in zip(*found, strict=True)]
+        last = last_tokens(*(sizes[own] for sizes, own in zip(both.sizes, ids, strict=True)))
+        text = np.searchsorted(tokens[0].cumsum(), last[0], side="right")
+        ends = [places + 1 - (own.cumsum() - own)[text] for places, own in zip(last, tokens, strict=True)]
+        return cls(ids, tokens, ends, np.bincount(text, minlength=len(found)))
+
+    def links(self) -> np.ndarray:
+        """Each group's last token of A and of B, which end together, as one number."""
+        a, b = (
+            ids[ends - 1 + np.repeat(own.cumsum() - own, self.groups)].astype("<u8")
+            for ids, ends, own in zip(self.ids, self.ends, self.tokens, strict=True)
+        )
+        return a << np.uint64(32) | b
+
+    def lines(self, written: list[bytes], vocabulary: int) -> Iterator[bytes]:
+        """The groups of each text, written as a1,a2|b1;a3|b2,b3. `vocabulary` is the number of tokens of A."""
+        count = [len(ids) for ids in self.ids]
+        first = [np.repeat(own.cumsum() - own, self.groups) for own in self.tokens]  # of each group's text
+        ends = [own + start for own, start in zip(self.ends, first, strict=True)]
+        line, before = np.empty(sum(count), dtype=np.int64), np.append(0, ends[1][:-1])
+        for side, others in ((0, before), (1, ends[0])):  # a token of B comes after those of A in its group too
+            codes = 2 * (self.ids[side].astype(np.int64) + side * vocabulary)
+            codes[ends[side] - 1] += 1
+            line[np.arange(count[side]) + np.repeat(others, np.diff(ends[side], prepend=0))] = codes
+        until = (self.tokens[0] + self.tokens[1]).cumsum().tolist()
+        for start, end in zip([0, *until], until, strict=False):
+            yield b"".join(map(written.__getitem__, line[start:end].tolist()))[:-1]
+
+
+def _batches(source: Iterator[pa.RecordBatch], both: Aligner) -> Iterator[tuple[pa.Array, Aligned]]:
+    """The keys and aligned texts of a few rows (key, text) at a time."""
+    for batch in source:
+        start, size, found = 0, 0, []
+        for n, text in enumerate(batch.column(1), 1):
+            found.append(both.encode(text.as_py()))
+            size += len(found[-1][0])
+            if size >= BATCH_TOKENS or n == len(batch):
+                yield batch.column(0).slice(start, n - start), Aligned.of(both, found)
+                start, size, found = n, 0, []
+
+
+def _keyed(docs: DataFrame, key: str, *others: str) -> tuple[DataFrame, StructType]:
+    rows = docs.select(F.col(key).alias("key"), *others)
+    return rows, StructType([rows.schema["key"]])
 
 
 def align_tokens(docs: DataFrame, a: str, b: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -135,53 +193,23 @@ def align_tokens(docs: DataFrame, a: str, b: str, key: str = "doc_id", text: str
     empty texts have no tokens, nor have texts that a tokenizer changes. Repeated
     rows and null keys stay; other columns are ignored.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+
+    def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(np.append(0, sizes.cumsum()).astype(np.int32)), pa.array(values.astype(np.int32)))
 
     def aligned(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = aligner(a, b)
-        for batch in source:
-            start, size, found = 0, 0, []
-            for n, words in enumerate(batch.column(1), 1):
-                found.append(both.encode(words.as_py()))
-                size += len(found[-1][0]) * 4
-                if size >= BATCH_BYTES or n == len(batch):
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, n - start), *grouped(both, found)], ["key", *ALIGNED])
-                    start, size, found = n, 0, []
-
-    def grouped(both: Aligner, found: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.Array]:
-        sides = [np.concatenate(ids) for ids in zip(*found, strict=True)]
-        tokens = [np.array([len(ids) for ids in side]) for side in zip(*found, strict=True)]
-        last = last_tokens(*(sizes[ids] for sizes, ids in zip(both.sizes, sides, strict=True)))
-        columns = [_lists(ids, own) for ids, own in zip(sides, tokens, strict=True)]
-        for places, own in zip(last, tokens, strict=True):
-            until = own.cumsum()
-            doc = np.searchsorted(until, places, side="right")
-            columns.append(_lists(places + 1 - (until - own)[doc], np.bincount(doc, minlength=len(own))))
-        return columns
-
-    schema = StructType([rows.schema["key"]])
+        for keys, found in _batches(source, aligner(a, b)):
+            columns = [*map(lists, found.ids, found.tokens), *(lists(ends, found.groups) for ends in found.ends)]
+            yield pa.RecordBatch.from_arrays([keys, *columns], ["key", *ALIGNED])
+
+    rows, schema = _keyed(docs, key, text)
     for name in ALIGNED:
         schema = schema.add(name, ArrayType(IntegerType()))
     return rows.mapInArrow(aligned, schema).withColumnRenamed("key", key)
 
 
-def _flat(batch: pa.RecordBatch) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The values of the columns of ALIGNED, and how many each row has."""
-    columns = [batch.column(batch.schema.get_field_index(name)) for name in ALIGNED]
-    return [c.flatten().to_numpy() for c in columns], [c.value_lengths().to_numpy() for c in columns]
-
-
-def _links(values: list[np.ndarray], sizes: list[np.ndarray]) -> np.ndarray:
-    """Each group's last token of A and of B as one number."""
-    a, b = (
-        ids[ends - 1 + np.repeat(own.cumsum() - own, groups)].astype(np.int64)
-        for ids, ends, own, groups in zip(values[:2], values[2:], sizes[:2], sizes[2:], strict=True)
-    )
-    return a << 32 | b
-
-
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """(a, b, n): how often a token of A and one of B end together, over all texts.
+def link_counts(linked: DataFrame) -> DataFrame:
+    """(a, b, n): how often a token of A and one of B end together, over all rows of linked (links).
 
     Of two tokens that end together one is the end of the other. So a token of
     either vocabulary meets at most as many others as it has bytes, and the
@@ -190,10 +218,11 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     def counted(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            links, n = np.unique(_links(*_flat(batch)), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(links >> 32), pa.array(links & 0xFFFFFFFF), pa.array(n)], ["a", "b", "n"])
+            links, n = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u8"), return_counts=True)
+            a, b = (links >> np.uint64(32)).astype(np.int64), (links & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(n)], ["a", "b", "n"])
 
-    found = aligned.select(*ALIGNED).mapInArrow(counted, "a bigint, b bigint, n bigint")
+    found = linked.select("links").mapInArrow(counted, "a bigint, b bigint, n bigint")
     return found.groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
@@ -211,64 +240,44 @@ class LinkTable:
         a, b, n = (column.to_numpy().astype(np.int64) for column in counts.select("a", "b", "n").toArrow().columns)
         most = np.zeros(int(b.max(initial=0)) + 1, dtype=np.int64)
         np.maximum.at(most, b, n)
-        order = np.argsort(a << 32 | b)
-        return cls((a << 32 | b)[order], n[order], (n == most[b])[order])
-
-
-def _written(values: list[np.ndarray], sizes: list[np.ndarray], shapes: list[list[bytes]]) -> Iterator[bytes]:
-    """The groups of each row as text: a1,a2|b1;a3|b2,b3."""
-    at = np.zeros(4, dtype=np.int64)
-    for own in zip(*sizes, strict=True):
-        a, b, a_ends, b_ends = (v[start : start + n] for v, start, n in zip(values, at, own, strict=True))
-        at += own
-        a_codes, b_codes = 2 * a.astype(np.int64), 2 * b.astype(np.int64)
-        a_codes[a_ends - 1] += 1
-        b_codes[b_ends - 1] += 1
-        # A token comes after all tokens of earlier groups, one of B also after those of A in its own.
-        line = np.empty(len(a) + len(b), dtype=np.int64)
-        a_before, b_before = np.append(0, b_ends[:-1]), a_ends
-        line[np.arange(len(a)) + np.repeat(a_before[: len(a_ends)], np.diff(a_ends, prepend=0))] = a_codes
-        line[np.arange(len(b)) + np.repeat(b_before, np.diff(b_ends, prepend=0))] = b_codes + len(shapes[0])
-        yield b"".join(map(shapes[1].__getitem__, line.tolist()))[:-1]
-
-
-def alignment_digests(aligned: DataFrame, table: LinkTable, key: str = "doc_id") -> DataFrame:
-    """One row for each of align_tokens: numbers of tokens, groups and links, how the links rank, and a digest.
-
-    n_best: links whose count is the highest that their token of B has; count_sum:
-    the counts of all links; groups_sha256: of the groups as text, empty without any.
+        links = (a << 32 | b).astype("<u8")
+        order = np.argsort(links)
+        return cls(links[order], n[order], (n == most[b])[order])
+
+
+def describe_alignment(docs: DataFrame, a: str, b: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256) for every row of docs; see align_tokens.
+
+    The last tokens of a group are linked. A link counts as often as its two ids
+    are linked in all texts. n_best: links whose count is the highest that their
+    token of B has; count_sum: the counts of all links of the row; groups_sha256:
+    the digest of the groups as text, empty without any.
     """
-    numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
-    def described(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shapes: list[list[bytes]] = [[], []]
+    def linked(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = aligner(a, b)
+        for keys, found in _batches(source, both):
+            links, until = found.links(), found.groups.cumsum()
+            own = [links[end - n : end].tobytes() for end, n in zip(until.tolist(), found.groups.tolist(), strict=True)]
+            digests = [hashlib.sha256(line).hexdigest() if line else "" for line in found.lines(both.written, len(both.bytes[0]))]
+            columns = [*map(pa.array, found.tokens), pa.array(digests, pa.string()), pa.array(own, pa.binary())]
+            yield pa.RecordBatch.from_arrays([keys, *columns], ["key", "n_a", "n_b", "groups_sha256", "links"])
+
+    rows, schema = _keyed(docs, key, text)
+    schema = schema.add("n_a", "long").add("n_b", "long").add("groups_sha256", "string").add("links", "binary")
+    texts = materialize(rows.mapInArrow(linked, schema), "linked-tokens")
+    table = LinkTable.of(link_counts(texts))
+
+    def ranked(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            values, sizes = _flat(batch)
-            for side, (inner, last) in enumerate((b",|", b",;")):
-                known = int(max(values[side].max(initial=0) + 1, 1 << 16))
-                if side == 0 and 2 * known > len(shapes[0]):
-                    shapes[0] = [b"%d%c" % (i, c) for i in range(known) for c in (inner, last)]
-                    shapes[1] = []
-                if side == 1 and len(shapes[0]) + 2 * known > len(shapes[1]):
-                    shapes[1] = shapes[0] + [b"%d%c" % (i, c) for i in range(known) for c in (inner, last)]
-            place = np.searchsorted(table.links, _links(values, sizes))
-            row = np.repeat(np.arange(len(batch)), sizes[2])
-            total = lambda of: np.bincount(row, weights=of[place], minlength=len(batch)).astype(np.int64)
-            digests = [hashlib.sha256(line).hexdigest() if line else "" for line in _written(values, sizes, shapes)]
-            found = [sizes[0], sizes[1], sizes[2], sizes[2], total(table.best), total(table.counts)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(f.astype(np.int64)) for f in found), pa.array(digests, pa.string())],
-                ["key", *numbers, "groups_sha256"],
-            )
-
-    rows = aligned.select(F.col(key).alias("key"), *ALIGNED)
-    schema = StructType([rows.schema["key"]])
-    for name in numbers:
+            found = []
+            for links in batch.column(4):
+                place = np.searchsorted(table.links, np.frombuffer(links.as_py(), "<u8"))
+                found.append((len(place), len(place), int(table.best[place].sum()), int(table.counts[place].sum())))
+            numbers = [pa.array(column, pa.int64()) for column in zip(*found, strict=True)] or [pa.array([], pa.int64())] * 4
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *numbers, batch.column(3)], ["key", *NUMBERS, "groups_sha256"])
+
+    rows, schema = _keyed(texts, "key", "n_a", "n_b", "groups_sha256", "links")
+    for name in NUMBERS:
         schema = schema.add(name, "long")
-    return rows.mapInArrow(described, schema.add("groups_sha256", "string")).withColumnRenamed("key", key)
-
-
-def describe_alignment(docs: DataFrame, a: str, b: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Aligns all texts, counts the links over all of them, and describes each row; see alignment_digests."""
-    aligned = materialize(align_tokens(docs, a, b, key, text), "aligned-tokens")
-    return alignment_digests(aligned, LinkTable.of(link_counts(aligned)), key)
+    return rows.mapInArrow(ranked, schema.add("groups_sha256", "string")).withColumnRenamed("key", key)
