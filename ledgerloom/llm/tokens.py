@@ -37,11 +37,11 @@ class _Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece) or self.ids(piece)
-        if len(self) >= self.most:
-            self.older = dict(self)
-            self.clear()
         if len(piece) <= 64:
             self[piece] = ids
+            if len(self) > self.most:
+                self.older = dict(self)
+                self.clear()
         return ids
 
     def ids(self, piece: str) -> bytes:
@@ -57,11 +57,13 @@ class _Words(_Pieces):
     def __init__(self, tokenizer: Tokenizer, most: int):
         super().__init__(tokenizer, most)
         ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-        self.one_case, self.model, self.letters = ids("A") == ids("a"), tokenizer.model, _byte_letters()
+        self.one_case, self.tokenize, self.letters = ids("A") == ids("a"), tokenizer.model.tokenize, _byte_letters()
         self.before = "" if ids(" a") == ids("a") else self.letters[ord(" ")]
         self.rest = _Pieces(tokenizer, most)
 
     def ids(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():  # most words by far
+            return array("I", [t.id for t in self.tokenize(self.before + (word.lower() if self.one_case else word))]).tobytes()
         parts = STEM.fullmatch(word)
         if parts is None:
             if UNEVEN.match(word):
@@ -74,7 +76,7 @@ class _Words(_Pieces):
             word = word.lower()
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(self.letters)
-        return array("I", [t.id for t in self.model.tokenize(self.before + word)]).tobytes()
+        return array("I", [t.id for t in self.tokenize(self.before + word)]).tobytes()
 
 
 class TextEncoder:

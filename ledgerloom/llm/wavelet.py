@@ -27,6 +27,11 @@ SHARD_TOKENS = 4_000_000
 SHARD_SCHEMA = "part int, shard int, doc_ids array<bigint>, doc_tokens array<bigint>, planes array<binary>"
 
 
+def _width(levels: int) -> type[np.unsignedinteger]:
+    """Tokens are split and merged as short numbers if they fit."""
+    return np.uint16 if levels <= 16 else np.uint32
+
+
 @dataclass
 class WaveletMatrix:
     """Bit planes of `size` tokens, highest bit first; each plane is packed, eight tokens a byte."""
@@ -37,6 +42,7 @@ class WaveletMatrix:
     @classmethod
     def of(cls, tokens: np.ndarray) -> WaveletMatrix:
         planes, levels = [], int(tokens.max()).bit_length() if len(tokens) else 0
+        tokens = tokens.astype(_width(levels))
         for bit in reversed(range(levels)):
             ones = (tokens >> bit & 1).astype(bool)
             planes.append(np.packbits(ones).tobytes())
@@ -101,13 +107,13 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """All tokens in order: the splits are undone from the last plane to the first."""
-        found = np.zeros(self.size, dtype="<u4")
+        found = np.zeros(self.size, dtype=_width(len(self.planes)))
         for level in reversed(range(len(self.planes))):
             ones, merged = self.bits(level), np.empty_like(found)
             zeros = self._zeros(level)
-            merged[~ones], merged[ones] = found[:zeros], found[zeros:] | np.uint32(1 << (len(self.planes) - 1 - level))
+            merged[~ones], merged[ones] = found[:zeros], found[zeros:] | found.dtype.type(1 << (len(self.planes) - 1 - level))
             found = merged
-        return found
+        return found.astype("<u4")
 
 
 def write_shards(
