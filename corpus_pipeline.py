@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import decontaminate, language, packing, queries, secret_scan, simhash
+from ledgerloom.llm.row_sets import free_name, keep_rows, numbered
 from ledgerloom.session import materialize
 from ledgerloom.sources.tables import read_input
 
@@ -29,21 +30,24 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold benchmark items."""
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    found = decontaminate.find_contamination(rows, read_input(spark, sf_dir, "benchmark"), "_row")
-    clean = materialize(found.where(~F.col("contaminated")).select("_row"), "clean-documents")
-    return rows.join(clean, "_row", "left_semi").select(docs.columns)
+    rows, number = numbered(docs)
+    found = decontaminate.find_contamination(rows, read_input(spark, sf_dir, "benchmark"), number)
+    return keep_rows(rows, number, found.where(~F.col("contaminated")).select(number)).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Masks secrets; all documents stay."""
     found = materialize(secret_scan.find_secrets(docs), "secrets")  # by text, as ids may repeat or be missing
-    joined = docs.join(found, secret_scan.blob(F.col("text")) == F.col("blob"), "left")
-    masked = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col("spans")))
-    text = joined.withColumn("text", masked)
+    spans, blob = free_name(docs, "spans"), free_name(docs, "blob")
+    found = found.select(F.col("spans").alias(spans), F.col("blob").alias(blob))
+    # Texts in which no rule finds anything are not joined, so they need not move.
+    suspicious = secret_scan.may_hold_secrets(F.col("text"))
+    joined = docs.where(suspicious).join(found, secret_scan.blob(F.col("text")) == F.col(blob), "left")
+    masked = F.when(F.col(spans).isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col(spans)))
+    changed = joined.withColumn("text", masked)
     if "n_chars" in docs.columns:
-        text = text.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return text.select(docs.columns)
+        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return docs.where(~suspicious).unionByName(changed.select(docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

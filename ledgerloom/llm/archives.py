@@ -51,19 +51,25 @@ def write_archives(archives: DataFrame, column: str, path: str, ending: str) ->
 
 
 def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The header fields, by lower-case name, and the content of each record but the version block."""
+    """The header fields, by lower-case name, and the content of each record but the version block.
+
+    An archive that is damaged ends before the first header line that is cut off or declares no length."""
     at, fields = 0, None
     while at < len(content):
         if content[at : at + 1] in b"\r\n":
             at += 1
             continue
-        line_end = content.index(b"\n", at)
+        line_end = content.find(b"\n", at)
         values = content[at:line_end].decode("utf-8", "replace").rstrip("\r").split(" ")
+        if line_end < 0 or not values[-1].isdecimal():
+            return
         at = line_end + 1
         body = content[at : at + int(values[-1])]
         at += len(body)
         if fields is None:  # filedesc: the last line of the version block has the names
-            fields = [name.lower() for name in body.decode("ascii", "replace").split("\n")[1].split()]
+            fields = [name.lower() for name in body.decode("ascii", "replace").partition("\n")[2].partition("\n")[0].split()]
+            if fields[:1] != ["url"]:
+                return
             continue
         if len(values) > len(fields):  # a URL with spaces
             extra = len(values) - len(fields)
@@ -71,6 +77,17 @@ def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         yield dict(zip(fields, values, strict=False)), body
 
 
+def page_archive_rows(spark: SparkSession, path: str, page_id: Column) -> DataFrame:
+    """(page_id, payload_bytes, payload_digest, record_type, refers_to) of the records in the WARC files below path.
+
+    page_id: which page a record holds, from the columns of WARC_SCHEMA; refers_to is the page whose payload a revisit repeats."""
+    records = read_warc(spark, path, payload=False).withColumn("page_id", page_id)
+    responses = records.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_page"))
+    return records.join(responses, "refers_to", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("first_page").alias("refers_to")
+    )
+
+
 def split_http(uri: str, body: bytes) -> tuple[bytes, bytes]:
     """HTTP header and payload of a response; other content has no header."""
     if uri.lower().startswith(("http://", "https://")) and body.startswith(b"HTTP/"):
@@ -134,12 +151,13 @@ def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, first:
 
     Of records with equal payloads of at least `least` bytes, the one with the
     smallest `first` (a column over HEAD_SCHEMA; by default the date) is the
-    response, and the others revisit it. An archive without records gives a file
+    response, and the others revisit it; null comes last. An archive without records gives a file
     with only a warcinfo record.
     """
     archives = spark.read.format("binaryFile").load(arc_path).select("path", "content")
     heads = materialize(arc_heads(archives), "archive-heads")
-    order = F.struct((F.col("date") if first is None else first).alias("first"), "archive", "number")
+    first = F.col("date") if first is None else first
+    order = F.struct(first.isNull().alias("missing"), first.alias("first"), "archive", "number")
     chosen = heads.where(F.col("payload_bytes") >= least).groupBy("payload_digest").agg(
         F.min(F.struct(order.alias("order"), "record_id", "uri", "date")).alias("one")
     )

@@ -26,6 +26,11 @@ def lower_ascii(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def digest(text: Column) -> Column:
+    """What stands for a text; equal texts share their hits."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
 def words(text: Column) -> Column:
     return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
 
@@ -57,18 +62,17 @@ def _span(tokens: Column, place: Column, window: int | Column) -> Column:
 
 
 def _matches(prints: DataFrame, texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """(key, place, window, item_id) for each span of `window` words that documents share with items.
+    """(digest of the text as key, place, window, item_id) for each span of `window` words that documents share with items.
 
-    prints: key, prints (the winnowed hashes); texts: key, text; items: item_id, tokens.
+    prints: hash, prints (the winnowed hashes); texts: hash, text; items: item_id, tokens, _g and a length (the hashes of its spans).
     """
     gram = _gram(window)
     near = window - gram
-    item_prints = items.select(F.explode(winnowed(gram_hashes(F.col("tokens"), gram), window)).alias("print")).distinct()
-    prints = prints.select("key", F.explode("prints").alias("print"))
-    # One row per document with a hit; a text has no more hits than words.
-    hits = prints.join(materialize(item_prints, "item-prints"), "print").groupBy("key").agg(F.collect_set("print").alias("hits"))
-    hits = materialize(hits, "print-hits").withColumnRenamed("key", "_key")
-    found = texts.join(hits, F.col("key").eqNullSafe(F.col("_key"))).select("key", "hits", words(F.col("text")).alias("tokens"))
+    item_prints = items.select(F.explode(winnowed(F.col(f"_g{gram}"), window)).alias("print")).distinct()
+    prints = prints.select("hash", F.explode("prints").alias("print"))
+    # One row per text with a hit, which has no more of them than words. If two texts have one hash, more places are compared.
+    hits = prints.join(materialize(item_prints, "item-prints"), "print").groupBy("hash").agg(F.collect_set("print").alias("hits"))
+    found = texts.join(materialize(hits, "print-hits"), "hash").select(digest(F.col("text")).alias("key"), "hits", words(F.col("text")).alias("tokens"))
     found = found.withColumn("hashes", gram_hashes(F.col("tokens"), gram))
     at = F.filter(_places(F.size("hashes")), lambda i: F.array_contains(F.col("hits"), F.element_at("hashes", i)))
     starts = F.transform(
@@ -103,33 +107,35 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     contaminated if at least a twentieth of its words are hit.
 
     Null and empty texts have no words; items without words or id are not
-    looked for. Rows with equal keys, null included, share their hits. Empty
-    tables and other columns do no harm.
+    looked for. Repeated rows and null keys stay, each with the hits of its own
+    text. Empty tables and other columns do no harm.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), words(F.col("text")).alias("tokens"))
-    items = materialize(items.where((F.size("tokens") > 0) & F.col("item_id").isNotNull()), "benchmark-words")
+    # The hashes are written, as each place of a long item looks at several of them.
+    hashes = [gram_hashes(F.col("tokens"), n).alias(f"_g{n}") for n in range(1, GRAM + 1)]
+    items = materialize(items.where((F.size("tokens") > 0) & F.col("item_id").isNotNull()).select("*", *hashes), "benchmark-words")
     short = items.where(F.size("tokens") < WINDOW).select(F.size("tokens").alias("n")).distinct().collect()  # at most 12
     windows = [WINDOW, *sorted(row["n"] for row in short)]
 
-    tokens = docs.select(F.col(key).alias("key"), words(F.col(text)).alias("tokens"))
-    tokens = tokens.select("key", F.size("tokens").alias("n_words"), "tokens", *[
+    own = F.xxhash64(F.coalesce(text, F.lit("")))
+    tokens = docs.select(F.col(key).alias("id"), own.alias("hash"), digest(F.col(text)).alias("key"), words(F.col(text)).alias("tokens"))
+    tokens = tokens.select("id", "hash", "key", F.size("tokens").alias("n_words"), "tokens", *[
         gram_hashes(F.col("tokens"), n).alias(f"_g{n}") for n in sorted({_gram(w) for w in windows})
     ])
     prints = materialize(
-        tokens.select("key", "n_words", *[winnowed(F.col(f"_g{_gram(w)}"), w).alias(f"_w{w}") for w in windows]), "text-prints"
+        tokens.select("id", "hash", "key", "n_words", *[winnowed(F.col(f"_g{_gram(w)}"), w).alias(f"_w{w}") for w in windows]), "text-prints"
     )
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    texts = docs.select(own.alias("hash"), F.col(text).alias("text"))
     spans = None
     for w in windows:
-        own = prints.select("key", F.col(f"_w{w}").alias("prints"))
-        found = _matches(own, texts, items if w == WINDOW else items.where(F.size("tokens") == w), w)
+        found = _matches(prints.select("hash", F.col(f"_w{w}").alias("prints")), texts, items if w == WINDOW else items.where(F.size("tokens") == w), w)
         spans = found if spans is None else spans.unionByName(found)
     per_doc = spans.groupBy("key").agg(
         F.collect_set(F.struct("place", "window")).alias("spans"), F.array_sort(F.collect_set("item_id")).alias("items")
     ).select(F.col("key").alias("_key"), _covered(F.col("spans")).alias("hit"), "items")
     n_hit = F.coalesce("hit", F.lit(0)).cast("bigint")
-    return prints.select("key", "n_words").join(per_doc, F.col("key").eqNullSafe(F.col("_key")), "left").select(
-        F.col("key").alias(key), F.col("n_words").cast("bigint"), n_hit.alias("n_hit"),
+    return prints.select("id", "key", "n_words").join(per_doc, F.col("key").eqNullSafe(F.col("_key")), "left").select(
+        F.col("id").alias(key), F.col("n_words").cast("bigint"), n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"),
     )

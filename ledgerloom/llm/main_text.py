@@ -14,6 +14,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,6 +64,18 @@ class Part:
     aside: bool
 
 
+class Open(NamedTuple):
+    """An open element: the innermost block it is or stands in, whether that is content or aside, and the number of the doubtful block around."""
+
+    inner: str
+    content: bool
+    aside: bool
+    doubt: int
+
+
+OUTSIDE = Open("body", False, False, 0)
+
+
 def _named_aside(name: str, more: str) -> bool:
     """Whether a whole class, id or role of an element says that it is aside; ids of headings come from their text."""
     for mark in MARKS.finditer(more):
@@ -81,7 +94,8 @@ def parts(page: str) -> list[Part]:
 
     Inside content, a word within a longer class or id marks a block as aside only if most of its words are links.
     """
-    stack: list[tuple[str, bool, bool, int]] = []  # name, inside content, inside something aside, number of the doubtful block around
+    stack: list[Open] = []
+    places: dict[str, list[int]] = defaultdict(list)  # of the open elements of each name in the stack
     found: list[Part] = []
     doubtful: list[list[tuple[Part, bool]]] = [[]]  # their parts, and whether they are in links; 0 stands for none
     block, at = 0, 0
@@ -89,22 +103,21 @@ def parts(page: str) -> list[Part]:
     def add(part: Part, doubt: int) -> None:
         found.append(part)
         if doubt:
-            doubtful[doubt].append((part, any(name == "a" for name, *_ in stack)))
+            doubtful[doubt].append((part, bool(places["a"])))
 
     def text(until: int) -> None:
         if until > at:
-            inner = next((name for name, *_ in reversed(stack) if name not in INLINE), "body")
-            content, aside, doubt = stack[-1][1:] if stack else (False, False, 0)
+            inner, content, aside, doubt = stack[-1] if stack else OUTSIDE
             key = "aside" if aside else inner if inner in BLOCKS else "other"
             add(Part(key, html.unescape(page[at:until]), block, content, aside), doubt)
 
     def end(names: set[str], within: set[str]) -> None:
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in names:
-                del stack[i:]
-                return
-            if stack[i][0] in within:
-                return
+        last = max((places[name][-1] for name in names if places[name]), default=-1)
+        if last >= 0 and last >= max((places[name][-1] for name in within if places[name]), default=-1):
+            del stack[last:]
+            for own in places.values():
+                while own and own[-1] >= last:
+                    own.pop()
 
     start = page.find("<")
     while start >= 0:
@@ -119,14 +132,14 @@ def parts(page: str) -> list[Part]:
             continue
         name = token["name"].lower()
         block += name not in INLINE
-        content, aside, doubt = stack[-1][1:] if stack else (False, False, 0)  # a closing tag belongs to what it closes
+        inner, content, aside, doubt = stack[-1] if stack else OUTSIDE  # a closing tag belongs to what it closes
         if token["close"]:
             end({name}, CONTENT if name not in CONTENT | {"body", "html"} else set())
         else:
             if name not in INLINE:
                 end({"p"}, CONTAINERS)
             end(ENDS.get(name, set()), CONTAINERS)
-            content, aside, doubt = stack[-1][1:] if stack else (False, False, 0)
+            inner, content, aside, doubt = stack[-1] if stack else OUTSIDE
             if name not in CONTENT | {"html", "body"}:
                 marks = " ".join(MARKS.findall(token["more"] or ""))
                 aside = aside or (name in ASIDE and not (name == "header" and content))
@@ -137,7 +150,8 @@ def parts(page: str) -> list[Part]:
                         doubtful.append([])
             content = content or name in CONTENT
             if name not in EMPTY:
-                stack.append((name, content, aside, doubt))
+                places[name].append(len(stack))
+                stack.append(Open(inner if name in INLINE else name, content, aside, doubt))
         key = f"<{name if name in BLOCKS | INLINE | ASIDE | CONTENT else 'other'}"
         add(Part(key, " " if name == "br" else "", block, content, aside), doubt)
     text(len(page))

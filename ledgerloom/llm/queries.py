@@ -56,8 +56,11 @@ def token_shards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets in every document: counts and places of the basic kinds, and all places."""
-    found = secret_scan.scan_documents(read_input(spark, root, "documents"))
+    """Secrets in every document: counts and places of the basic kinds, and all places.
+
+    The scan writes a new ledger and takes the findings from there.
+    """
+    found = secret_scan.scan_documents(read_input(spark, root, "documents"), scratch_path(spark, "secret-ledger"))
     basic = F.filter("spans", lambda s: s["rank"] <= 3)
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")

@@ -108,6 +108,14 @@ def _hint(rule: Rule) -> str:
     return rule.pattern[:-1] + "{%d,}" % rule.least if rule.kind == "hex" else rule.pattern
 
 
+def may_hold_secrets(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """Whether a rule matches anywhere in text; never null."""
+    matched = F.lit(False)
+    for rule in rules:
+        matched = matched | text.rlike(_hint(rule))
+    return F.coalesce(matched, F.lit(False))
+
+
 def find_secrets(
     docs: DataFrame, ledger_path: str | None = None, key: str = "doc_id", text: str = "text", rules: tuple[Rule, ...] = RULES
 ) -> DataFrame:

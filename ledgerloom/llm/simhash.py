@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.row_sets import keep_rows, numbered
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.session import materialize
 
@@ -155,8 +156,7 @@ def near_duplicates(
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of docs for each group of near-duplicates: one with the smallest key; null keys come last."""
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")  # written, so numbers stay
-    order = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("id"), F.col("_row").alias("number"))
-    groups = near_duplicates(rows.select(order.alias("_order"), text), "_order", text)
-    kept = materialize(groups.select(F.col("component_id.number").alias("_row")).distinct(), "kept-rows")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows, number = numbered(docs)
+    order = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("id"), F.col(number).alias("number"))
+    groups = near_duplicates(rows.select(order.alias("order"), F.col(text).alias("text")), "order", "text")
+    return keep_rows(rows, number, groups.select("component_id.number")).select(docs.columns)

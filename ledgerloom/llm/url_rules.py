@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.row_sets import free_name
+
 PREFIX = 8  # hexadecimal digits of a digest that are joined on
 
 
@@ -65,9 +67,10 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
     expanded = asked.withColumn("full", F.explode(_expressions(limits["slashes"] or 0, limits["labels"] or 1)))
     expanded = expanded.withColumn("short", F.substring("full", 1, PREFIX))
     fits = (F.col("full") == F.col("digest")) & F.col("path").startswith(F.col("rule_path"))
-    best = F.max(F.struct(F.length("rule").alias("size"), "rule", "verdict")).alias("best")
+    name = free_name(urls, "best")
+    best = F.max(F.struct(F.length("rule").alias("size"), "rule", "verdict")).alias(name)
     judged = expanded.join(known, "short").where(fits).groupBy("host", "path").agg(best)
     return rows.drop("rule", "verdict").join(judged, ["host", "path"], "left").select(
         *[c for c in urls.columns if c not in ("host", "path", "rule", "verdict")], "host", "path",
-        F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
+        F.col(name)["rule"].alias("rule"), F.coalesce(F.col(name)["verdict"], F.lit(default)).alias("verdict"),
     )
