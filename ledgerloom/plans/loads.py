@@ -34,6 +34,9 @@ from ledgerloom.operators.ids import consecutive_index, max_id, number_rows
 from ledgerloom.sources.tables import LEDGER_KEY
 
 DELIVERY = ["load_no", "source_file"]
+# Where a row came from: the number of its delivery (0: stored before) and its row there (or its old id). A ledger
+# with these columns keeps them through a load.
+ORIGIN = ("origin_seq", "origin_pos")
 
 
 @dataclass(frozen=True)
@@ -122,8 +125,9 @@ def delivered_rows(seqs: DataFrame, feeds: dict[str, Feed], columns: list[str])
     for feed_name, feed in feeds.items():
         s = seqs.where(F.col("feed") == feed_name).select("source_file", "_sheet", "seq")
         t = feed.typed.withColumnRenamed("sheet", "_sheet")
+        rows = t.join(s, ["source_file", "_sheet"]).withColumns(dict(zip(ORIGIN, (F.col("seq"), F.col("row_no")), strict=True)))
         parts.append(
-            t.join(s, ["source_file", "_sheet"]).select(
+            rows.select(
                 "seq", F.col("row_no").alias("pos"), *columns
             )
         )
