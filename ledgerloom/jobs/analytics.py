@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs import LedgerInputs
+from ledgerloom.operators.recurring import recurring_series
 from ledgerloom.operators.stats import group_median
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -27,6 +28,11 @@ def approx_distinct_descriptions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def recurring_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Bank payments that recur, when each is next due, and which have stopped."""
+    return recurring_series(LedgerInputs(spark, root).bankraw)
+
+
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per ledger and month, estimated 50th, 90th and 99th percentile of amounts."""
     inputs = LedgerInputs(spark, root)

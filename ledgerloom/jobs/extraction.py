@@ -3,7 +3,7 @@ normalisation, field projection and cell coercion, with per-file checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import (
@@ -130,6 +130,46 @@ def check_statement_totals(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _printed_balances(statement_rows: DataFrame, good: DataFrame) -> DataFrame:
+    """Opening and closing balance of each sheet in good (its layout): the first row
+    so named above the first marker, and the last one below the second."""
+    name, row = F.get(F.col("cells"), 0), F.col("row_no")
+    opening = (name == S.OPENING_BALANCE) & (row > 1) & (row < F.col("first_marker"))
+    closing = (name == S.CLOSING_BALANCE) & (row > F.col("second_marker"))
+    printed = statement_rows.where(name.isin(S.OPENING_BALANCE, S.CLOSING_BALANCE)).join(
+        good.select(*SHEET, "first_marker", "second_marker"), SHEET
+    ).withColumn("balance", parse_amount(F.get(F.col("cells"), 3), F.get(F.col("kinds"), 3)))
+    return printed.groupBy(*SHEET).agg(
+        F.min_by("balance", F.when(opening, row)).alias("opening_balance"),
+        F.max_by("balance", F.when(closing, row)).alias("closing_balance"),
+    )
+
+
+def balances_by_date(statement_rows: DataFrame) -> DataFrame:
+    """lines and balance of every acceptable statement on each day from its earliest to its latest line.
+
+    Lines count from their own date, wherever they stand in the sheet. Amounts
+    that are missing or not finite add nothing; without a finite opening balance
+    the balance is NULL. Lines are summed by day before days are put in order.
+    """
+    lines, layout = X.bank_lines(statement_rows, materialize)
+    typed = materialize(X.type_bank_lines(lines), "typed-lines")
+    accepted = X.bank_file_status(layout, typed).where(F.col("error").isNull() & (F.col("rows") > 0)).select(*SHEET)
+    amount = F.when(F.abs("amount") < float("inf"), F.col("amount")).otherwise(0.0)
+    days = typed.join(accepted, SHEET).groupBy(*SHEET, "date").agg(F.count(F.lit(1)).alias("lines"), F.sum(amount).alias("total"))
+    in_order = Window.partitionBy(*SHEET).orderBy("date")
+    until = F.coalesce(F.date_sub(F.lead("date").over(in_order), 1), F.col("date"))  # the balance stands until the next day with lines
+    balance = F.round(F.when(F.abs("opening_balance") < float("inf"), F.col("opening_balance")) + F.col("sum"), 2)
+    runs = days.withColumns({"sum": F.sum("total").over(in_order), "until": until}).join(_printed_balances(statement_rows, layout), SHEET, "left")
+    every = runs.select(*SHEET, F.col("date").alias("start"), F.explode(F.sequence("date", "until")).alias("date"), "lines", balance.alias("balance"))
+    return every.select(*SHEET, "date", F.when(F.col("date") == F.col("start"), F.col("lines")).otherwise(0).cast("bigint").alias("lines"), "balance")
+
+
+def statement_balance_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """The balance of every bank statement on any date it covers."""
+    return balances_by_date(LedgerInputs(spark, root).statement_rows)
+
+
 def balance_check(statement_rows: DataFrame) -> DataFrame:
     """Per sliceable statement: does its opening balance plus the amounts of its
     section give its closing balance?
@@ -141,16 +181,7 @@ def balance_check(statement_rows: DataFrame) -> DataFrame:
     """
     lines, layout = X.bank_lines(statement_rows, materialize)
     good = layout.where(F.col("ok") & (F.col("width") == len(S.BANK_COLUMNS)))
-    name, row = F.get(F.col("cells"), 0), F.col("row_no")
-    opening = (name == S.OPENING_BALANCE) & (row > 1) & (row < F.col("first_marker"))
-    closing = (name == S.CLOSING_BALANCE) & (row > F.col("second_marker"))
-    printed = statement_rows.where(name.isin(S.OPENING_BALANCE, S.CLOSING_BALANCE)).join(
-        good.select(*SHEET, "first_marker", "second_marker"), SHEET
-    ).withColumn("balance", parse_amount(F.get(F.col("cells"), 3), F.get(F.col("kinds"), 3)))
-    balances = printed.groupBy(*SHEET).agg(
-        F.min_by("balance", F.when(opening, row)).alias("opening_balance"),
-        F.max_by("balance", F.when(closing, row)).alias("closing_balance"),
-    )
+    balances = _printed_balances(statement_rows, good)
     figures = good.select(*SHEET).join(_section_sums(lines), SHEET, "left").join(balances, SHEET, "left").select(
         *SHEET, "opening_balance",
         F.coalesce("section_total", F.lit(0.0)).alias("section_total"),
@@ -224,10 +255,15 @@ def conform_ledger_schema(spark: SparkSession, root: str) -> DataFrame:
     return _conformed(spark, root).select(*SHEET, "row_no", *H.CLIENT_FIELDS)
 
 
+def files_missing_fields(ledger_rows: DataFrame, required=H.CLIENT_REQUIRED) -> DataFrame:
+    """Client ledger sheets whose header lacks a required field, with the missing names."""
+    grid = X.grid_as_client(ledger_rows)
+    return X.client_file_checks(grid, X.client_headers(grid), required).where(F.size("missing") > 0)
+
+
 def client_files_missing_fields(spark: SparkSession, root: str) -> DataFrame:
     """Client ledger sheets that lack a required field, with the missing names."""
-    _, checks = X.conform_client(X.grid_as_client(LedgerInputs(spark, root).ledger_rows))
-    return checks.where(F.size("missing") > 0)
+    return files_missing_fields(LedgerInputs(spark, root).ledger_rows)
 
 
 def validate_client_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -237,8 +273,16 @@ def validate_client_entries(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_client_strict(spark: SparkSession, root: str) -> DataFrame:
     """Client entries typed the older way: one date format per file, strict
-    amounts, optional fields required and untrimmed."""
-    return client_sheet_feed(LedgerInputs(spark, root).ledger_rows, strict=True).typed
+    amounts, optional fields required and untrimmed.
+
+    Files that lack one of the five fields give no rows. They are listed, with the
+    missing names, in the table `refused` beside `entries` in a new folder
+    `strict-client` below the session's shared folder."""
+    rows = LedgerInputs(spark, root).ledger_rows
+    base = scratch_path(spark, "strict-client")
+    client_sheet_feed(rows, strict=True).typed.write.parquet(f"{base}/entries")
+    files_missing_fields(rows, H.CLIENT_FIELDS).write.parquet(f"{base}/refused")
+    return spark.read.parquet(f"{base}/entries")
 
 
 def read_csv_exports(spark: SparkSession, root: str) -> DataFrame:
@@ -325,7 +369,7 @@ def clean_optional_text(spark: SparkSession, root: str) -> DataFrame:
 def missing_to_null(spark: SparkSession, root: str) -> DataFrame:
     """Optional-field cells with their stored value, and the older value that
     wrote the text nan for every missing cell."""
-    cells = _optional_cells(spark, root).distinct()
+    cells = _optional_cells(spark, root).where(F.col("kind").isNotNull()).distinct()  # files may lack an optional column
     return cells.select(
         "raw", "kind",
         optional_value("raw", "kind").alias("value"),

@@ -11,7 +11,7 @@ from datetime import date, datetime
 import pytest
 from simulate import simulate_loads
 
-from ledgerloom.jobs import history, loads
+from ledgerloom.jobs import extraction, history, loads
 from ledgerloom.sources.tables import BANK_SCHEMA, CLIENT_SCHEMA, GRID_SCHEMA
 
 FIRST, LAST = "Plus Unreconciled Statement Lines", "Total Unreconciled Statement Lines"
@@ -134,3 +134,20 @@ def test_passes_pair_each_row_once(spark, delivered):
             assert a.amount is None or a.amount != b.amount or abs((a.date - b.date).days) > 3
             assert a.description.lower()[:9] != b.description.lower()[:9] or not a.description.lower().startswith("invoice")
     assert {r.matched_by for r in rows.values()} >= {"date", "none"}
+
+
+def test_batches_and_checks(spark, delivered):
+    """What the loads read of each file, before anything is merged."""
+    base, files, manifest, _ = delivered
+    counted = {(r.feed, r.source_file): r.rows_loaded for r in extraction.count_loaded_rows(spark, base).collect()}
+    assert counted == {key: len(rows) for key, (_, rows) in files.items() if key[0] != "client_csv"}
+    broken = sorted(tuple(r) for r in extraction.check_ledger_constraints(spark, base).collect())
+    assert broken == [("bank", "bad", "S", 3, ["date"]), ("bank", "bad", "S", 5, ["date"])]
+    order = sorted((load, name) for name, feed, _, load in manifest if feed == "client")
+    arrived = [(load, name, row_no) for load, name in order for row_no in files["client", name][0]]
+    ids = sorted(loads.assign_ids(spark, base).collect(), key=lambda r: r.id)
+    assert [r.id for r in ids] == list(range(24, 24 + len(arrived)))  # 23 is the highest stored id
+    assert sorted((r.load_no, r.source_file, r.row_no) for r in ids) == sorted(arrived)
+    assert [(r.load_no, r.source_file) for r in ids] == [a[:2] for a in arrived]
+    entries = {(r.source_file, r.row_no): r.fields for r in extraction.extract_client_entries(spark, base).collect()}
+    assert entries == {(name, n): dict(zip(FIELDS, row, strict=True)) for (feed, name), own in files.items() if feed == "client" for n, row in zip(*own, strict=True)}
