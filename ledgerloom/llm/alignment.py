@@ -19,6 +19,7 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from ledgerloom.session import materialize
 
 SPACE = "▁"  # how sentencepiece writes a space
 SPACED = re.compile(r" +[^ \n]*|\n[^ \n]*")
-BATCH_TOKENS = 500_000  # of A, which are grouped at once
+BATCH_ROWS, BATCH_TOKENS = 500, 500_000  # texts, and tokens of A, that are handled at once
 REMEMBERED = 150_000  # words or pieces by each encoder
 ALIGNED = ["a", "b", "a_ends", "b_ends"]
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -42,7 +43,9 @@ class _SpacedPieces(_Pieces):
     """The ids of a word with one more space before it; a word that starts with a line feed has none."""
 
     def ids(self, word: str) -> bytes:
-        found = self.tokenizer.encode(word) if word else [self.tokenizer.piece_to_id(SPACE)]
+        return self.packed(word, self.tokenizer.encode(word) if word else [self.tokenizer.piece_to_id(SPACE)])
+
+    def packed(self, word: str, found: list[int]) -> bytes:
         return array("I", found[1:] if word[:1] == "\n" else found).tobytes()
 
 
@@ -66,14 +69,24 @@ class PieceEncoder:
             return b""
         return bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace(SPACE, " ").encode()
 
+    def _split(self, text: str) -> list[str]:
+        if text[:1] == " " or "  " in text:
+            return [word.removeprefix(" ") for word in SPACED.findall(f" {text}")]
+        return text.replace("\n", " \n").split(" ")
+
+    def learn(self, texts: list[str]) -> None:
+        """Encodes the new words of some texts together, which takes half the time."""
+        if self.by_word:
+            words = dict.fromkeys(chain.from_iterable(map(self._split, texts)))
+            new = [word for word in words if 0 < len(word) <= 64 and word not in self.words and word not in self.words.older]
+            for word, found in zip(new, self.model.encode(new, num_threads=1), strict=True):
+                self.words[word] = self.words.packed(word, found)
+            self.words.age()
+
     def encode(self, text: str) -> np.ndarray:
         if not self.by_word or not text or SPACE in text:
             return np.array(self.model.encode(text), dtype="<u4")
-        if text[0] == " " or "  " in text:
-            words = [word.removeprefix(" ") for word in SPACED.findall(f" {text}")]
-        else:
-            words = text.replace("\n", " \n").split(" ")
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype="<u4")
+        return np.frombuffer(b"".join(map(self.words.__getitem__, self._split(text))), dtype="<u4")
 
 
 def token_bytes(encoder: TextEncoder) -> list[bytes]:
@@ -91,6 +104,7 @@ class Aligner:
     def __init__(self, a: str, b: str):
         self.a, self.b = TextEncoder(a, REMEMBERED, plain=True), PieceEncoder(b)
         self.bytes = token_bytes(self.a), self.b.bytes
+        self.doubtful = [1] if self.a.tokenizer.normalizer is None else [0, 1]  # byte-level BPE alone changes nothing
         self.sizes = [np.array([len(token) for token in known], dtype=np.int64) for known in self.bytes]
         # Every token of A, then of B, as it is written within a group and at the end of its side of the group.
         self.written = [b"%d%c" % (i, c) for known, marks in zip(self.bytes, (b",|", b",;"), strict=True) for i in range(len(known)) for c in marks]
@@ -100,8 +114,7 @@ class Aligner:
         if text:
             spaced = f" {text}"
             found = self.a.encode(spaced, 0)[:-1], self.b.encode(text)
-            whole = spaced.encode()
-            if all(b"".join(map(known.__getitem__, ids.tolist())) == whole for known, ids in zip(self.bytes, found, strict=True)):
+            if all(b"".join(map(self.bytes[side].__getitem__, found[side].tolist())) == spaced.encode() for side in self.doubtful):
                 return found
         return np.zeros(0, "<u4"), np.zeros(0, "<u4")
 
@@ -169,14 +182,17 @@ class Aligned:
 
 def _batches(source: Iterator[pa.RecordBatch], both: Aligner) -> Iterator[tuple[pa.Array, Aligned]]:
     """The keys and aligned texts of a few rows (key, text) at a time."""
-    for batch in source:
-        start, size, found = 0, 0, []
-        for n, text in enumerate(batch.column(1), 1):
-            found.append(both.encode(text.as_py()))
-            size += len(found[-1][0])
-            if size >= BATCH_TOKENS or n == len(batch):
-                yield batch.column(0).slice(start, n - start), Aligned.of(both, found)
-                start, size, found = n, 0, []
+    for whole in source:
+        for at in range(0, len(whole), BATCH_ROWS):
+            batch = whole.slice(at, BATCH_ROWS)
+            texts, start, size, found = batch.column(1).to_pylist(), 0, 0, []
+            both.b.learn([text for text in texts if text])
+            for n, text in enumerate(texts, 1):
+                found.append(both.encode(text))
+                size += len(found[-1][0])
+                if size >= BATCH_TOKENS or n == len(batch):
+                    yield batch.column(0).slice(start, n - start), Aligned.of(both, found)
+                    start, size, found = n, 0, []
 
 
 def _keyed(docs: DataFrame, key: str, *others: str) -> tuple[DataFrame, StructType]:

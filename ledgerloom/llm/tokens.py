@@ -39,11 +39,14 @@ class _Pieces(dict):
         ids = self.older.get(piece) or self.ids(piece)
         if len(piece) <= 64:
             self[piece] = ids
-            if len(self) > self.most:
-                self.older = dict(self)
-                self.clear()
+            self.age()
         return ids
 
+    def age(self) -> None:
+        if len(self) > self.most:
+            self.older = dict(self)
+            self.clear()
+
     def ids(self, piece: str) -> bytes:
         return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
