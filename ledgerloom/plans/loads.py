@@ -113,7 +113,7 @@ def rejected_rows(report: DataFrame, feeds: dict[str, Feed]) -> DataFrame:
 def sequence_deliveries(report: DataFrame) -> DataFrame:
     """Accepted non-empty deliveries numbered 1..K in order (load_no, source_file)."""
     accepted = report.where((F.col("status") == "loaded") & (F.col("rows_loaded") > 0)).select(
-        *DELIVERY, "feed", F.coalesce(F.col("sheet"), F.lit("")).alias("_sheet")
+        *DELIVERY, "feed", F.coalesce(F.col("sheet"), F.lit("")).alias("_sheet"), "delivered_at"
     )
     return number_rows(accepted, DELIVERY, 0, "seq")
 
