@@ -18,9 +18,10 @@ from ledgerloom.sources.tables import read_input
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters and those far from every known language."""
-    row = F.struct(*docs.columns).alias("row")  # whole rows, as ids may repeat or be missing
-    found = language.identify(docs, queries.train_language(spark, sf_dir), row)
-    return found.where(~F.col("rejected")).select("row.*")
+    # Whole rows, as ids may repeat or be missing; texts stand beside the others, so that each is sent only once.
+    others = F.struct(*[name for name in docs.columns if name != "text"]).alias("others")
+    found = language.identify(docs, queries.train_language(spark, sf_dir), others, with_text=True)
+    return found.where(~F.col("rejected")).select("others.*", "text").select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -137,20 +137,23 @@ def learn(
     return Centroids(idf, [row["lang"] for row in centers], vectors, np.array([row["least"] for row in centers]))
 
 
-def identify(docs: DataFrame, centroids: Centroids, key: str | Column = "doc_id", text: str = "text") -> DataFrame:
-    """(key, lang_pred, score, rejected) for every row.
+def identify(
+    docs: DataFrame, centroids: Centroids, key: str | Column = "doc_id", text: str = "text", with_text: bool = False
+) -> DataFrame:
+    """(key, lang_pred, score, rejected) for every row; with_text adds the text after the key.
 
     Null texts and texts without a letter are `und` with score 0 and rejected.
     Repeated rows and null keys stay; other columns are ignored.
     """
     rows = docs.select(key, text)
-    name = rows.columns[0]
 
     def predicted(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             found = [centroids.predict(words.as_py()) for words in batch.column(1)]
             columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), (pa.string(), pa.float64(), pa.bool_()), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], [name, "lang_pred", "score", "rejected"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(given)], *columns], names)
 
-    schema = StructType([rows.schema[name]]).add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
+    given = rows.schema.fields[: 1 + with_text]
+    names = [*[field.name for field in given], "lang_pred", "score", "rejected"]
+    schema = StructType([*given]).add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
     return rows.mapInArrow(predicted, schema)
