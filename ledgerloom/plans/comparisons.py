@@ -37,7 +37,7 @@ def _all_rows(ledger: DataFrame, sequence: DataFrame, feeds: dict[str, Feed], ta
     columns = [c for c in ledger.columns if c != "id"]
     stored = ledger.select(F.lit(0).cast("bigint").alias("seq"), F.col("id").alias("pos"), *columns)
     rows = stored.unionByName(delivered_rows(sequence, feeds, columns))
-    return materialize(rows.join(sequence.select("seq", tag), "seq", "left"), "all-rows")
+    return materialize(rows.join(F.broadcast(sequence.select("seq", tag)), "seq", "left"), "all-rows")
 
 
 def month_restatements(ledger: DataFrame, deliveries: DataFrame, feeds: dict[str, Feed]) -> DataFrame:
