@@ -79,3 +79,9 @@ def test_gap_is_explained_to_the_cent(spark):
         assert row.gap == row.bank_open - row.client_open + row.in_transit
     assert any(r.in_transit for r in got)
     assert balance_gap(spark.createDataFrame([], LEDGER), spark.createDataFrame([], LEDGER)).collect() == []
+
+
+def test_only_texts_at_one_place_are_compared(spark):
+    left = spark.createDataFrame([("rent of the mill", 1), ("rent of the mill", 2), ("rent of the barn", 3)], "t string, place int")
+    right = spark.createDataFrame([("rent of the mill", 2), ("rent of the barn", 4)], "t string, place int")
+    assert [tuple(r) for r in similar_texts(left, right, 0.8, within=["place"]).collect()] == [("rent of the mill", "rent of the mill", 1.0)]
