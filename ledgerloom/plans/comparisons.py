@@ -88,17 +88,15 @@ def withdrawal_effects(ledger: DataFrame, deliveries: DataFrame, feeds: dict[str
             F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("rows_lost"), F.sum(F.greatest("more", F.lit(0))).alias("rows_back")
         ).withColumn("file", F.lit(some[0]["file"]))
     else:
-        at = F.struct("seq", "pos")
-        last = rows.where(~any_null(LEDGER_KEY)).groupBy(*LEDGER_KEY, "file").agg(
-            F.max(at).alias("at"), F.max_by(F.struct(*columns), at).alias("row")
-        )
-        newest = Window.partitionBy(*LEDGER_KEY).orderBy(F.desc("at"))
+        others = [c for c in columns if c not in LEDGER_KEY]
+        last = rows.where(~any_null(LEDGER_KEY)).groupBy(*LEDGER_KEY, "file").agg(F.max(F.struct("seq", "pos", *others)).alias("row"))
+        newest = Window.partitionBy(*LEDGER_KEY).orderBy(F.desc("row"))
         top = last.withColumn("place", F.row_number().over(newest)).where(F.col("place") <= 2)
-        keys = top.groupBy(*LEDGER_KEY).agg(
-            F.max(F.when(F.col("place") == 1, F.col("file"))).alias("file"),
-            F.max(F.when(F.col("place") == 1, F.col("row"))).alias("row"), F.max(F.when(F.col("place") == 2, F.col("row"))).alias("other"),
-        )
-        differs = keys.where(~F.col("row").eqNullSafe(F.col("other")))
+        keys = top.withColumn("other", F.lead("row").over(newest)).where(F.col("place") == 1)
+        changes = F.col("other").isNull()  # rows of one key can differ only in their other columns
+        for c in others:
+            changes = changes | ~F.col(f"row.{c}").eqNullSafe(F.col(f"other.{c}"))
+        differs = keys.where(changes)
         loose = rows.where(any_null(LEDGER_KEY)).select("file", F.lit(0).alias("back"))
         effects = differs.select("file", F.col("other").isNotNull().cast("int").alias("back")).unionByName(loose).groupBy("file").agg(
             F.count(F.lit(1)).alias("rows_lost"), F.sum("back").alias("rows_back")

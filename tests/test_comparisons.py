@@ -77,3 +77,11 @@ def test_withdrawals_equal_loads_without_the_file(spark, seed, n_files):
     assert got.columns == ["feed", "source_file", "sheet", "deliveries", "rows_lost", "rows_back"]
     assert set(map(tuple, got.collect())) == expected
     assert n_files < 2 or any(row[5] for row in expected)
+
+
+def test_withdrawals_move_each_payment_twice(spark):
+    """Once to find its last row from each file, once to compare the last two."""
+    effects = withdrawal_effects(*made_up(spark, 4, 6)[-1])
+    moved = [line for line in effects._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line or "Window [" in line]
+    assert sum("Aggregate [date#" in line for line in moved) == 1
+    assert sum("Window [" in line for line in moved) == 2
