@@ -11,11 +11,13 @@ from datetime import date, timedelta
 from ledger_rows import data_dir
 
 from ledgerloom.jobs import LedgerInputs
+from ledgerloom.operators import ids, passes, reconcile
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.reconcile import pair_by_reference
 from ledgerloom.operators.stats import group_median
 from ledgerloom.operators.within_days import pair_within_days
 from ledgerloom.jobs.reconcile import description_links, link_description_variants
+from ledgerloom.sources.tables import BANK_SCHEMA
 
 LEDGER = "id bigint, date date, description string, amount double"
 
@@ -147,3 +149,20 @@ def test_group_median(spark):
                                                 ["g"], "v").collect()}
     for g in "abc":
         assert got[g] == statistics.median([v for k, v, _ in rows if k == g])
+
+
+def test_passes_write_no_texts(spark, monkeypatch):
+    """The rows that are written between passes have only what pairs them."""
+    written = []
+    for module in (ids, passes, reconcile):
+        keep = module.materialize
+        monkeypatch.setattr(module, "materialize", lambda df, name, keep=keep: written.append(df.columns) or keep(df, name))
+    day = date(2024, 1, 5)
+    bank = spark.createDataFrame([(1, day, "rent", 5.0), (2, day, "invoice 7", 6.0), (3, day, "fee", 7.0)], BANK_SCHEMA)
+    client = spark.createDataFrame([(1, day, "flat", 5.0), (2, day, "Invoice  7", 9.0), (3, date(2024, 1, 7), "bank", 7.0)], BANK_SCHEMA)
+    got = {(r.side, r.id): (r.matched_by, r.partner_id, r.description) for r in passes.match_in_passes(bank, client).collect()}
+    assert got == {
+        ("bank", 1): ("date", 1, "rent"), ("bank", 2): ("reference", 2, "invoice 7"), ("bank", 3): ("days", 3, "fee"),
+        ("client", 1): ("date", 1, "flat"), ("client", 2): ("reference", 2, "Invoice  7"), ("client", 3): ("days", 3, "bank"),
+    }
+    assert written and not any("description" in columns for columns in written)
