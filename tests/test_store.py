@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.tables import IdCollision, copy_rows
+from ledgerloom.session import materialize
 from ledgerloom.sources.store import SnapshotStore
 from ledgerloom.sources.tables import BANK_SCHEMA
 
@@ -80,3 +81,13 @@ def test_recreated_table_starts_its_ids_again(spark):
     assert store.max_issued_id("t") == 10
     store.recreate("t", BANK_SCHEMA)
     assert store.max_issued_id("t") == 0 and store.read("t").count() == 0
+
+
+def test_written_tables_are_read_without_another_job(spark):
+    spark.sparkContext.setJobGroup("written-once", "one write")
+    try:
+        written = materialize(spark.range(5))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("written-once")) == 1
+    assert written.count() == 5
