@@ -53,3 +53,9 @@ def test_running_sums(spark):
     for k, v in rows:
         assert got[k] == acc
         acc += v
+
+
+def test_short_tables_are_numbered_in_one_file(spark):
+    numbered = number_rows(spark.range(25).withColumnRenamed("id", "row"), ["row"], 0)
+    assert len(set(numbered.inputFiles())) == 1
+    assert sorted(map(tuple, numbered.select("row", "id").collect())) == [(i, i + 1) for i in range(25)]
