@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.llm.worker_memory import forget
+
 DIMENSIONS = 4096
 BLOCK = 1 << 20  # characters taken at a time
 UNKNOWN = "und"
@@ -101,6 +103,7 @@ def learn(
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
 
     def frequencies(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         seen, texts = np.zeros(DIMENSIONS, dtype=np.int64), 0
         for batch in source:
             for words in batch.column(0):
@@ -148,6 +151,7 @@ def identify(
     rows = docs.select(key, text)
 
     def predicted(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in source:
             found = [centroids.predict(words.as_py()) for words in batch.column(1)]
             columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), (pa.string(), pa.float64(), pa.bool_()), strict=True)]

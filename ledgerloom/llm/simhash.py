@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.row_sets import keep_rows, numbered
+from ledgerloom.llm.worker_memory import forget
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.session import materialize
 
@@ -52,6 +53,7 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", shing
     """(key, fingerprint bigint) for every row; the bigint holds the 64 bits, so it may be negative."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in source:
             prints = np.fromiter((fingerprint(t, shingle) for t in batch.column(1).to_pylist()), np.uint64, len(batch))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], [key, "fingerprint"])

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from ledgerloom.llm.worker_memory import keep
+
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 WORD = "A-Za-zÀ-ÖØ-öø-ɏ"
 # After single spaces and line feeds are taken for separators: a word with other white space, or none.
@@ -112,7 +113,6 @@ class TextEncoder:
         return np.frombuffer(known + end.to_bytes(4, "little"), dtype="<u4")
 
 
-@cache
 def encoder(path: str) -> TextEncoder:
-    """The encoder of a Python worker, which keeps it from task to task."""
-    return TextEncoder(path)
+    """The encoder of a Python worker, which keeps it from task to task until it does other work."""
+    return keep(TextEncoder, path)
