@@ -78,3 +78,10 @@ def test_run_reports_bad_rows_and_keeps_counter(spark, root):
 def test_processed_rows_keep_whole_names(spark, root):
     got = tables.fill_client_processed(spark, root).orderBy("id").select("coding", "entity", "name").collect()
     assert [tuple(r) for r in got] == [("4000", "ACMEHOLDING", "Acme Holding"), (None, None, None)]
+
+
+def test_a_run_that_ends_early_reads_only_the_files_sent_until_then(spark, root):
+    inputs = loads.run_inputs(spark, root)
+    sent = inputs.delivered_in(inputs.file_manifest.where("load_no = 2"))
+    assert {row.source_file for row in sent.statement_rows.collect()} == {"good"}
+    assert sent.ledger_rows.isEmpty() and listed(sent.file_manifest, "source_file") == [("good",)]

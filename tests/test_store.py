@@ -4,7 +4,9 @@ copies check ids first."""
 from __future__ import annotations
 
 import tempfile
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +93,9 @@ def test_written_tables_are_read_without_another_job(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("written-once")) == 1
     assert written.count() == 5
+
+
+def test_intermediate_tables_are_written_with_zstd(spark):
+    files = materialize(rows(spark, [1, 2, 3]).coalesce(1)).inputFiles()
+    codecs = {pq.read_metadata(urlparse(f).path).row_group(0).column(0).compression for f in files}
+    assert codecs == {"ZSTD"}
