@@ -44,9 +44,9 @@ class WaveletMatrix:
         planes, levels = [], int(tokens.max()).bit_length() if len(tokens) else 0
         tokens = tokens.astype(_width(levels))
         for bit in reversed(range(levels)):
-            ones = (tokens >> bit & 1).astype(bool)
+            ones = (tokens & tokens.dtype.type(1 << bit)).astype(bool)
             planes.append(np.packbits(ones).tobytes())
-            tokens = np.concatenate([tokens[~ones], tokens[ones]])
+            tokens = np.concatenate([np.compress(~ones, tokens), np.compress(ones, tokens)])  # faster than tokens[ones]
         return cls(len(tokens), planes)
 
     def bits(self, level: int) -> np.ndarray:
